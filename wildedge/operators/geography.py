@@ -124,3 +124,29 @@ def _arrow(dt: T.DataType) -> pa.DataType:
         T.DoubleType(): pa.float64(), T.StringType(): pa.string(), T.BinaryType(): pa.binary(),
         T.BooleanType(): pa.bool_(),
     }[dt]
+
+
+def project_to_utm(polygons: DataFrame, zone: int) -> DataFrame:
+    """Outlines re-expressed as easting / northing metres in one UTM zone (GRS80).
+
+    Returns the same rows with ``geom`` replaced by planar WKB (same parts
+    and rings); NULL and unreadable outlines stay NULL.
+    """
+    from wildedge.functions import geodesy
+
+    cols = polygons.columns
+
+    def run(batches):
+        for b in batches:
+            out = []
+            for g in b.column("geom").to_pylist():
+                o = wkb.try_decode(g)
+                if o is None:
+                    out.append(None)
+                    continue
+                x, y = geodesy.utm_forward(o.xs, o.ys, zone) if not o.is_empty else (o.xs, o.ys)
+                out.append(wkb.encode(wkb.Outline(x, y, o.ring_sizes, o.part_sizes)))
+            i = b.schema.get_field_index("geom")
+            yield b.set_column(i, "geom", pa.array(out, pa.binary()))
+
+    return polygons.mapInArrow(run, polygons.schema).select(*cols)

@@ -43,10 +43,10 @@ class Analysis:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str,
                     edition: str | Sequence[str] | None = "s2005",
-                    config_name: str = "default") -> "Analysis":
+                    config_name: str = "default", with_loaded_at: bool = False) -> "Analysis":
         cfg = load_config(spark, table_path(data_dir, CONFIGS), config_name)
-        return cls(read_observations(spark, table_path(data_dir, OBSERVATIONS), edition),
-                   read_polygons(spark, table_path(data_dir, POLYGONS), edition), cfg)
+        return cls(read_observations(spark, table_path(data_dir, OBSERVATIONS), edition, with_loaded_at),
+                   read_polygons(spark, table_path(data_dir, POLYGONS), edition, with_loaded_at), cfg)
 
     # rows -----------------------------------------------------------------
     @cached_property

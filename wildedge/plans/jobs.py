@@ -451,3 +451,73 @@ def rejected_configs(spark, data_dir) -> DataFrame:
     """Stored parameter sets that fail validation, with the reason."""
     _, rejected = validate_configs(spark, table_path(data_dir, CONFIGS))
     return spark.createDataFrame(sorted(rejected.items()), "config_name string, reason string")
+
+
+# stored products ------------------------------------------------------------------
+
+def default_target(spark: SparkSession, kind: str, edition: str, config_name: str) -> str:
+    """Storage location under the cluster's shared checkpoint folder."""
+    from wildedge.session import checkpoint_root
+    return f"{checkpoint_root(spark)}/wildedge/{kind}/{edition}/{config_name}"
+
+
+def wui_materialize(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG,
+                    target: str | None = None) -> DataFrame:
+    """Build and store every product of one edition and parameter set; return the manifest."""
+    from wildedge.plans.materialize import materialize
+    a = Analysis.from_tables(spark, data_dir, edition, config_name, with_loaded_at=True)
+    return materialize(a, target or default_target(spark, "products", edition, config_name))
+
+
+def materialized_lookup(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG,
+                        column: str = "exposed_ha", lo: float = 1.0, hi: float = 5.0,
+                        target: str | None = None) -> DataFrame:
+    """Range lookup on the stored interface table; builds the products only if none are stored."""
+    from wildedge.plans import store
+    from wildedge.plans.materialize import lookup
+    target = target or default_target(spark, "products", edition, config_name)
+    try:
+        store.latest_commit(spark, target)
+    except store.NoStoredRun:
+        wui_materialize(spark, data_dir, edition, config_name, target)
+    return lookup(spark, target, column, lo, hi)
+
+
+def wui_map_export(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG,
+                   target: str | None = None) -> DataFrame:
+    """Intermix and interface polygons written as map layers; returns the written rows."""
+    from wildedge.plans.materialize import export_map_layers
+    a = Analysis.from_tables(spark, data_dir, edition, config_name)
+    out = export_map_layers(a, target or default_target(spark, "map_layers", edition, config_name))
+    return out.drop("edition")
+
+
+def interface_custom_config(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG,
+                            target: str | None = None) -> DataFrame:
+    """Interface under a chosen parameter set, stored beside that set's row."""
+    from wildedge.plans.materialize import store_with_config
+    a = Analysis.from_tables(spark, data_dir, edition, config_name)
+    result = a.interface().drop("edition").withColumn("config_name", F.lit(config_name))
+    return store_with_config(a, target or default_target(spark, "custom", edition, config_name), result)
+
+
+def exposure_zone_outlines(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG) -> DataFrame:
+    """Each fuel polygon's three zones as WKB outlines in its UTM plane, for mapping."""
+    from wildedge.operators.zones import zone_outlines
+    a = Analysis.from_tables(spark, data_dir, edition, config_name)
+    return _one(zone_outlines(a.fuel_polygons(), a.config.distances))
+
+
+def interface_planar(observations: DataFrame, planar_polygons: DataFrame, cfg) -> DataFrame:
+    """The interface table for outlines already in plane metres (SRID 0).
+
+    Zones are grown directly in that plane and area and perimeter are planar.
+    """
+    from wildedge.operators.geography import PLANAR_SRID
+    return _one(Analysis(observations, planar_polygons, cfg, srid=PLANAR_SRID).interface())
+
+
+def wui_refresh_tables(observations: DataFrame, polygons: DataFrame, cfg, target: str) -> DataFrame:
+    """Refresh the products stored at ``target`` from the current tables; return the manifest."""
+    from wildedge.streaming.refresh import refresh
+    return refresh(Analysis(observations, polygons, cfg), target)
