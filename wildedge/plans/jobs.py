@@ -359,17 +359,29 @@ def interface_by_edition(spark, data_dir, config_name=DEFAULT_CONFIG) -> DataFra
 
 
 def edition_exposure_change(spark, data_dir, config_name=DEFAULT_CONFIG) -> DataFrame:
-    """Each housing polygon's exposure class across the editions that build."""
+    """Each housing polygon's exposure class across the survey editions.
+
+    Housing membership (housing rows and an outline row) is taken in every
+    edition; the class comes from the editions whose build succeeds and is
+    NULL where the polygon is unexposed, not housing, or its edition was
+    skipped for repeated outline rows.
+    """
     probe = _analysis(spark, data_dir, None, config_name)
     present = editions_present(probe.observations, probe.polygons)
     skipped = set(editions_with_duplicates(probe))
+    if skipped:
+        log.warning("editions skipped for repeated outline rows: %s", ", ".join(sorted(skipped)))
     good = [e for e in present if e not in skipped]
-    a = _analysis(spark, data_dir, good, config_name)
-    a.checked = True
     keys = ["edition", "id_polygon"]
-    res = a.residential_polygons().select(*keys)
-    cls = a.interface().select(*keys, "prevalent_exposure")
-    joined = res.join(cls, keys, "left")
+    members = (probe.residential.select(*keys).distinct()
+               .join(probe.polygons.select(*keys), keys, "left_semi"))
+    if good:
+        a = _analysis(spark, data_dir, good, config_name)
+        a.checked = True
+        cls = a.interface().select(*keys, "prevalent_exposure")
+    else:
+        cls = spark.createDataFrame([], "edition string, id_polygon bigint, prevalent_exposure int")
+    joined = members.join(cls, keys, "left")
     aggs = [F.max(F.when(F.col("edition") == e, F.col("prevalent_exposure"))).alias(f"exposure_{e}")
             for e in ALL_EDITIONS]
     out = joined.groupBy("id_polygon").agg(*aggs, F.count(F.lit(1)).cast("int").alias("n_editions"))
