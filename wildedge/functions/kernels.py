@@ -74,15 +74,67 @@ def _area_perimeter(o: wkb.Outline, srid: int) -> tuple[float, float]:
 
 
 def outline_measures(geoms: pa.Array, srid: int) -> dict[str, pa.Array]:
-    """Area (m²) and perimeter (m) of each outline, on GRS80 or in the plane."""
+    """Area (m², holes subtracted) and perimeter (m) of each outline.
+
+    Vectorized over the whole batch: every vertex of every outline is
+    projected in one call (each outline about its own bounding-box centre)
+    and every edge measured in one call, then summed per ring and outline.
+    """
     n = len(geoms)
-    area = np.full(n, np.nan)
-    perim = np.full(n, np.nan)
+    xs, ys, ring_len, ring_owner, ring_shell = [], [], [], [], []
+    known = np.zeros(n, dtype=bool)
     for i, g in enumerate(geoms.to_pylist()):
         o = wkb.try_decode(g)
         if o is None:
             continue
-        area[i], perim[i] = _area_perimeter(o, srid)
+        known[i] = True
+        if o.is_empty:
+            continue
+        xs.append(o.xs)
+        ys.append(o.ys)
+        ring_len.append(o.ring_sizes)
+        ring_owner.append(np.full(o.n_rings, i))
+        shell = np.zeros(o.n_rings, dtype=bool)
+        shell[np.cumsum(o.part_sizes)[:-1]] = True
+        shell[0] = True
+        ring_shell.append(shell)
+    area = np.where(known, 0.0, np.nan)
+    perim = np.where(known, 0.0, np.nan)
+    if xs:
+        x = np.concatenate(xs)
+        y = np.concatenate(ys)
+        rl = np.concatenate(ring_len).astype(np.int64)
+        owner = np.concatenate(ring_owner)
+        shell = np.concatenate(ring_shell)
+        keep = rl > 0
+        rl, owner, shell = rl[keep], owner[keep], shell[keep]
+        start = np.cumsum(rl) - rl
+        ring_of = np.repeat(np.arange(len(rl)), rl)
+        pos = np.arange(len(x)) - start[ring_of]
+        nxt = np.where(pos + 1 < rl[ring_of], np.arange(len(x)) + 1, start[ring_of])
+        if srid == PLANAR_SRID:
+            px, py = x - x[start[ring_of]], y - y[start[ring_of]]
+            seg = np.hypot(x[nxt] - x, y[nxt] - y)
+        else:
+            vx = owner[ring_of]
+            bx0 = np.full(n, np.inf)
+            bx1 = np.full(n, -np.inf)
+            by0 = np.full(n, np.inf)
+            by1 = np.full(n, -np.inf)
+            np.minimum.at(bx0, vx, x)
+            np.maximum.at(bx1, vx, x)
+            np.minimum.at(by0, vx, y)
+            np.maximum.at(by1, vx, y)
+            lon0 = 0.5 * (bx0[vx] + bx1[vx])
+            lat0 = 0.5 * (by0[vx] + by1[vx])
+            px, py = geodesy.laea_forward(x, y, lon0, lat0)
+            px, py = px - px[start[ring_of]], py - py[start[ring_of]]
+            seg = geodesy.vincenty_distance(x, y, x[nxt], y[nxt])
+        cross = px * py[nxt] - px[nxt] * py
+        ring_area = np.abs(0.5 * np.bincount(ring_of, weights=cross, minlength=len(rl)))
+        signed = np.where(shell, ring_area, -ring_area)
+        area += np.bincount(owner, weights=signed, minlength=n)
+        perim += np.bincount(owner[ring_of], weights=seg, minlength=n)
     return {"area_m2": pa.array(area, mask=np.isnan(area)),
             "perimeter_m": pa.array(perim, mask=np.isnan(perim))}
 

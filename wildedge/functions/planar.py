@@ -22,6 +22,16 @@ from wildedge.functions.wkb import Outline
 QUARTER_SEGMENTS = 2
 
 
+def _next(a: np.ndarray) -> np.ndarray:
+    """The array shifted by one along the last axis, wrapping (a cheap ``np.roll(a, -1)``)."""
+    return np.concatenate((a[..., 1:], a[..., :1]), axis=-1)
+
+
+def _prev(a: np.ndarray) -> np.ndarray:
+    """The array shifted back by one, wrapping (a cheap ``np.roll(a, 1)``)."""
+    return np.concatenate((a[..., -1:], a[..., :-1]), axis=-1)
+
+
 @dataclass
 class Shape:
     """An outline as oriented edge arrays with per-part anchor points."""
@@ -46,7 +56,7 @@ def signed_area(x: np.ndarray, y: np.ndarray) -> float:
         return 0.0
     x0, y0 = x[0], y[0]
     xr, yr = x - x0, y - y0
-    return 0.5 * float(np.sum(xr * np.roll(yr, -1) - np.roll(xr, -1) * yr))
+    return 0.5 * float(np.sum(xr * _next(yr) - _next(xr) * yr))
 
 
 def _clean(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,8 +96,8 @@ def shape(outline: Outline, xs: np.ndarray | None = None, ys: np.ndarray | None
         return Shape(z, z, z, z, z, z, [], (np.nan,) * 4)
     ax = np.concatenate([r[0] for r in rings])
     ay = np.concatenate([r[1] for r in rings])
-    bx = np.concatenate([np.roll(r[0], -1) for r in rings])
-    by = np.concatenate([np.roll(r[1], -1) for r in rings])
+    bx = np.concatenate([_next(r[0]) for r in rings])
+    by = np.concatenate([_next(r[1]) for r in rings])
     anc = np.asarray(anchors, dtype=np.float64).reshape(-1, 2)
     return Shape(ax, ay, bx, by, anc[:, 0], anc[:, 1], rings,
                  (float(ax.min()), float(ay.min()), float(ax.max()), float(ay.max())))
@@ -190,7 +200,7 @@ def zone_pieces(s: Shape, d: float) -> Pieces:
         n = len(x)
         if n < 2:
             continue
-        x2, y2 = np.roll(x, -1), np.roll(y, -1)
+        x2, y2 = _next(x), _next(y)
         ex, ey = x2 - x, y2 - y
         ln = np.hypot(ex, ey)
         ok = ln > 0
@@ -203,13 +213,13 @@ def zone_pieces(s: Shape, d: float) -> Pieces:
         pxs.append(rx[ok])
         pys.append(ry[ok])
         # corners: vertex i joins edge i-1 and edge i
-        pux, puy = np.roll(ux, 1), np.roll(uy, 1)
+        pux, puy = _prev(ux), _prev(uy)
         turn = np.arctan2(pux * uy - puy * ux, pux * ux + puy * uy)
-        convex = (turn > 0) & ok & np.roll(ok, 1)
+        convex = (turn > 0) & ok & _prev(ok)
         if np.any(convex):
             idx = np.nonzero(convex)[0]
             m = fan_chords(turn[idx])
-            a0 = np.arctan2(-np.roll(ux, 1)[idx], np.roll(uy, 1)[idx])  # angle of previous normal
+            a0 = np.arctan2(-pux[idx], puy[idx])  # angle of the previous edge's normal
             steps = np.arange(k - 1)[None, :]
             frac = np.minimum(steps, m[:, None]) / m[:, None]
             ang = a0[:, None] + frac * turn[idx][:, None]
@@ -231,7 +241,7 @@ def _pieces_meet(p: Pieces, sel: np.ndarray, s: Shape, eps: float) -> bool:
     px, py = p.px[sel], p.py[sel]
     if len(px) == 0:
         return False
-    qx, qy = np.roll(px, -1, axis=1), np.roll(py, -1, axis=1)
+    qx, qy = _next(px), _next(py)
     m = _near(s, (px.min(), py.min(), px.max(), py.max()), eps)
     if segments_meet(px.ravel(), py.ravel(), qx.ravel(), qy.ravel(),
                      s.ax[m], s.ay[m], s.bx[m], s.by[m], eps):

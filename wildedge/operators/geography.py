@@ -29,6 +29,20 @@ _STATS = [
 ]
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread rows over the cluster's parallelism before a Python kernel.
+
+    A scan of a few large files can yield fewer partitions than there are
+    cores; the Arrow kernels are CPU-bound, so they get at least one
+    partition per core. Inputs that already have enough partitions (any
+    large table) are left as they are, without a shuffle.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n, *keys) if keys else df.repartition(n)
+    return df
+
+
 def _keys(df: DataFrame) -> list[str]:
     return [c for c in ("edition", "id_polygon") if c in df.columns]
 
@@ -40,7 +54,7 @@ def to_geography(polygons: DataFrame, srid: int = GEODETIC_SRID) -> DataFrame:
     zero counts and NULL bounds. Never fails on bad bytes.
     """
     keys = _keys(polygons)
-    src = polygons.select(*keys, "geom")
+    src = spread(polygons.select(*keys, "geom"), *keys)
     in_fields = [f for f in src.schema.fields if f.name != "geom"]
     schema = T.StructType(in_fields + _STATS + [T.StructField("srid", T.IntegerType())])
 
@@ -67,7 +81,7 @@ def polygon_validation(polygons: DataFrame) -> DataFrame:
     that pass are not listed.
     """
     keys = _keys(polygons)
-    src = polygons.select(*keys, "geom")
+    src = spread(polygons.select(*keys, "geom"), *keys)
     in_fields = [f for f in src.schema.fields if f.name != "geom"]
     schema = T.StructType(in_fields + [T.StructField("reason", T.StringType())])
     arrow_schema = pa.schema([(f.name, _arrow(f.dataType)) for f in schema.fields])
@@ -86,14 +100,16 @@ def polygon_validation(polygons: DataFrame) -> DataFrame:
     return src.mapInArrow(run, schema)
 
 
-def measures(polygons: DataFrame, srid: int = GEODETIC_SRID) -> DataFrame:
+def measures(polygons: DataFrame, srid: int = GEODETIC_SRID, keep: list[str] | None = None) -> DataFrame:
     """Area (m², holes subtracted) and perimeter (m, all rings) of each outline row.
 
     On GRS80 for longitude / latitude outlines, in the plane for SRID 0. NULL
-    or unreadable outlines give NULL; empty ones 0.
+    or unreadable outlines give NULL; empty ones 0. ``keep`` names extra
+    columns carried through unchanged (keys are always kept).
     """
     keys = _keys(polygons)
-    src = polygons.select(*keys, "geom")
+    carried = keys + [c for c in (keep or []) if c not in keys]
+    src = spread(polygons.select(*carried, "geom"), *keys)
     in_fields = [f for f in src.schema.fields if f.name != "geom"]
     schema = T.StructType(in_fields + [T.StructField("area_m2", T.DoubleType()),
                                        T.StructField("perimeter_m", T.DoubleType())])
@@ -101,7 +117,7 @@ def measures(polygons: DataFrame, srid: int = GEODETIC_SRID) -> DataFrame:
 
     def run(batches):
         for b in batches:
-            cols = {n: b.column(n) for n in keys}
+            cols = {n: b.column(n) for n in carried}
             cols.update(kernels.outline_measures(b.column("geom"), srid))
             yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 

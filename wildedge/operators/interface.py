@@ -74,13 +74,12 @@ def interface(pairs: DataFrame, residential_polys: DataFrame,
     the aggregate).
     """
     prof = exposure_profile(pairs).withColumn("prevalent_exposure", prevalent_exposure_col())
-    outl = residential_polys.select("edition", "id_polygon", "geom").join(
-        prof.select("edition", "id_polygon"), ["edition", "id_polygon"], "left_semi")
-    m = measures(outl, srid)
+    outl = prof.join(residential_polys.select("edition", "id_polygon", "geom"),
+                     ["edition", "id_polygon"], "left")
+    m = measures(outl, srid, keep=[c for c in prof.columns if c not in ("edition", "id_polygon")])
     p = F.col("perimeter_m")
     q = F.when(p > 0, F.lit(4 * np.pi) * F.col("area_m2") / F.pow(p, 2))
-    m = m.select("edition", "id_polygon", q.alias("isoperimetric_quotient"))
-    return prof.join(m, ["edition", "id_polygon"], "left").select("edition", *INTERFACE_COLUMNS)
+    return m.withColumn("isoperimetric_quotient", q).select("edition", *INTERFACE_COLUMNS)
 
 
 def interface_polygons(iface: DataFrame, polygons: DataFrame) -> DataFrame:

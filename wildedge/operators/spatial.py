@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wildedge.functions import kernels, planar, wkb
-from wildedge.operators.geography import GEODETIC_SRID, PLANAR_SRID, _arrow
+from wildedge.operators.geography import GEODETIC_SRID, PLANAR_SRID, _arrow, spread
 
 # Grid cell side in degrees (about 330 m by 260 m at 40 degrees north), a
 # few times the median outline; planar cells are in metres.
@@ -58,7 +58,7 @@ def default_cell(srid: int) -> float:
 
 def outline_boxes(polygons: DataFrame, key: str = "id_polygon") -> DataFrame:
     """(edition, key, box) of every outline row with at least one vertex."""
-    src = polygons.select("edition", key, "geom")
+    src = spread(polygons.select("edition", key, "geom"), "edition", key)
     schema = T.StructType([src.schema["edition"], src.schema[key]] + _BOX_FIELDS)
     arrow_schema = pa.schema([(f.name, _arrow(f.dataType)) for f in schema.fields])
 
@@ -166,6 +166,7 @@ def _exposure_kernel(distances: tuple[float, ...], srid: int):
             fgeom = b.column("fuel_geom").to_pylist()
             pops = b.column("pops")
             offsets = np.asarray(pops.offsets)
+            offsets = offsets - offsets[0]
             flat = pops.flatten()
             p_id = flat.field("pop_polygon").to_pylist()
             p_ha = flat.field("accum_pop_ha").to_pylist()
@@ -178,16 +179,21 @@ def _exposure_kernel(distances: tuple[float, ...], srid: int):
                 fx, fy = kernels.to_plane(f, srid, zone)
                 ox, oy = float(fx[0]), float(fy[0])
                 fs = planar.shape(f, fx - ox, fy - oy)
-                zones = {}
-                for t in order:
-                    d = distances[t]
-                    if d not in zones:
-                        zones[d] = planar.Zone(fs, d)
+                zones = {}  # built on first use, widest first
+                js, hs_list = [], []
                 for j in range(offsets[i], offsets[i + 1]):
                     h = wkb.try_decode(p_geom[j])
-                    if h is None or h.is_empty:
-                        continue
-                    hx, hy = kernels.to_plane(h, srid, zone)
+                    if h is not None and not h.is_empty:
+                        js.append(j)
+                        hs_list.append(h)
+                if not js:
+                    continue
+                # project every housing outline of the bucket in one call
+                allx = np.concatenate([h.xs for h in hs_list])
+                ally = np.concatenate([h.ys for h in hs_list])
+                px, py = kernels.to_plane(wkb.Outline(allx, ally, np.zeros(0), np.zeros(0)), srid, zone)
+                cut = np.cumsum([h.n_vertices for h in hs_list])[:-1]
+                for j, h, hx, hy in zip(js, hs_list, np.split(px, cut), np.split(py, cut)):
                     hs = planar.shape(h, hx - ox, hy - oy)
                     hit = {}
                     # zones grow with the distance: test the widest first and
@@ -195,6 +201,8 @@ def _exposure_kernel(distances: tuple[float, ...], srid: int):
                     for t in reversed(order):
                         d = distances[t]
                         if d not in hit:
+                            if d not in zones:
+                                zones[d] = planar.Zone(fs, d)
                             hit[d] = zones[d].meets(hs, eps)
                         if not hit[d]:
                             break
@@ -264,6 +272,7 @@ def _intersect_kernel(eps: float):
             ga = b.column("geom_a").to_pylist()
             rights = b.column("rights")
             offsets = np.asarray(rights.offsets)
+            offsets = offsets - offsets[0]
             flat = rights.flatten()
             idb = flat.field("id_b").to_pylist()
             gb = flat.field("geom_b").to_pylist()

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from wildedge.functions import kernels, planar, wkb
 from wildedge.functions.union_area import union_area
-from wildedge.operators.geography import GEODETIC_SRID, PLANAR_SRID, _arrow
+from wildedge.operators.geography import GEODETIC_SRID, PLANAR_SRID, _arrow, spread
 
 
 def _oriented_piece_rings(p: planar.Pieces):
@@ -60,7 +60,7 @@ def zone_areas(fuel_polys: DataFrame, distances: tuple[float, float, float],
     NULL, empty or unreadable outlines give NULL zone number and area.
     Distance 0 gives the outline's own planar area.
     """
-    src = fuel_polys.select("edition", "id_polygon", "geom")
+    src = spread(fuel_polys.select("edition", "id_polygon", "geom"), "edition", "id_polygon")
     arrow_schema = pa.schema([(f.name, _arrow(f.dataType)) for f in _AREA_SCHEMA.fields])
     dists = tuple(float(d) for d in distances)
 
@@ -112,7 +112,7 @@ def zone_outlines(fuel_polys: DataFrame, distances: tuple[float, float, float],
     union is the zone. Fit for drawing and intersection; summing part areas
     overcounts (use :func:`zone_areas` for the area).
     """
-    src = fuel_polys.select("edition", "id_polygon", "geom")
+    src = spread(fuel_polys.select("edition", "id_polygon", "geom"), "edition", "id_polygon")
     arrow_schema = pa.schema([(f.name, _arrow(f.dataType)) for f in _OUTLINE_SCHEMA.fields])
     dists = tuple(float(d) for d in distances)
 
