@@ -68,3 +68,23 @@ def test_touching_and_contained_polygons_meet():
     assert planar.shapes_meet(a, touching, 1e-9)
     assert planar.shapes_meet(a, inside, 1e-9)
     assert not planar.shapes_meet(holed, in_hole, 1e-9)
+
+
+def test_boundary_and_slab_zone_areas_agree():
+    from wildedge.functions.zone_area import zone_area
+    rng = np.random.default_rng(5)
+    for trial in range(12):
+        n = int(rng.integers(5, 50))
+        ang = np.sort(rng.uniform(0, 2 * np.pi, n))
+        r = rng.uniform(20, 100, n)
+        x, y = r * np.cos(ang), r * np.sin(ang)
+        xs, ys, sizes = np.append(x, x[0]), np.append(y, y[0]), [n + 1]
+        if trial % 2:
+            hx, hy = 0.3 * x[::-1], 0.3 * y[::-1]
+            xs = np.concatenate([xs, np.append(hx, hx[0])])
+            ys = np.concatenate([ys, np.append(hy, hy[0])])
+            sizes.append(n + 1)
+        s = planar.shape(wkb.Outline(xs, ys, np.array(sizes), np.array([len(sizes)])))
+        for d in (4.0, 30.0):
+            a = union_area(zone_region(s, d))
+            assert abs(zone_area(s, d) - a) < 1e-6 * a

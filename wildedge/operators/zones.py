@@ -11,13 +11,20 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wildedge.functions import kernels, planar, wkb
 from wildedge.functions.union_area import union_area
+from wildedge.functions.zone_area import zone_area as boundary_zone_area
 from wildedge.operators.geography import GEODETIC_SRID, PLANAR_SRID, _arrow, spread
 
 
+# Outlines up to this many vertices are integrated by slabs; larger ones
+# along the zone boundary, whose cost grows with local overlap only.
+SLAB_MAX_VERTICES = 400
+
+
 def _oriented_piece_rings(p: planar.Pieces):
     polys = []
     for i in range(len(p)):
@@ -57,38 +64,44 @@ def zone_areas(fuel_polys: DataFrame, distances: tuple[float, float, float],
                srid: int = GEODETIC_SRID) -> DataFrame:
     """Area (m², overlaps counted once) of each polygon's zone at each tier.
 
+    One row per polygon and tier, spread so tiers of one large outline run in
+    parallel tasks. Small outlines are integrated by slabs, large ones along
+    the zone boundary (:mod:`wildedge.functions.zone_area`); both are exact.
     NULL, empty or unreadable outlines give NULL zone number and area.
     Distance 0 gives the outline's own planar area.
     """
-    src = spread(fuel_polys.select("edition", "id_polygon", "geom"), "edition", "id_polygon")
+    dists = [float(d) for d in distances]
+    tiers = F.explode(F.array(*[F.struct(F.lit(t).alias("tier"), F.lit(d).alias("distance"))
+                                for t, d in enumerate(dists, start=1)]))
+    src = fuel_polys.select("edition", "id_polygon", "geom", tiers.alias("td")) \
+        .select("edition", "id_polygon", "geom", "td.tier", "td.distance")
+    src = spread(src, "edition", "id_polygon", "tier")
     arrow_schema = pa.schema([(f.name, _arrow(f.dataType)) for f in _AREA_SCHEMA.fields])
-    dists = tuple(float(d) for d in distances)
 
     def run(batches):
         for b in batches:
             out = {n: [] for n in arrow_schema.names}
             ed = b.column("edition").to_pylist()
             ids = b.column("id_polygon").to_pylist()
+            tier = b.column("tier").to_pylist()
+            dist = b.column("distance").to_pylist()
             for i, g in enumerate(b.column("geom").to_pylist()):
                 o = wkb.try_decode(g)
                 zone = area = None
-                s = None
                 if o is not None and not o.is_empty:
                     zone = None if srid == PLANAR_SRID else kernels.center_zone(o)
                     x, y = kernels.to_plane(o, srid, zone)
                     s = planar.shape(o, x - x[0], y - y[0])
-                cache = {}
-                for t, d in enumerate(dists, start=1):
-                    if s is not None:
-                        if d not in cache:
-                            cache[d] = union_area(zone_region(s, d))
-                        area = cache[d]
-                    out["edition"].append(ed[i])
-                    out["id_polygon"].append(ids[i])
-                    out["tier"].append(t)
-                    out["distance"].append(d)
-                    out["utm_zone"].append(zone)
-                    out["zone_area"].append(area)
+                    if o.n_vertices <= SLAB_MAX_VERTICES:
+                        area = union_area(zone_region(s, dist[i]))
+                    else:
+                        area = boundary_zone_area(s, dist[i])
+                out["edition"].append(ed[i])
+                out["id_polygon"].append(ids[i])
+                out["tier"].append(tier[i])
+                out["distance"].append(dist[i])
+                out["utm_zone"].append(zone)
+                out["zone_area"].append(area)
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return src.mapInArrow(run, _AREA_SCHEMA)
