@@ -62,6 +62,29 @@ def cover_sums(rows: DataFrame, prefix: str) -> DataFrame:
         F.count(F.lit(1)).alias(f"n_{prefix}_rows"))
 
 
+def polygon_totals(observations: DataFrame, cfg: Config) -> DataFrame:
+    """Fuel and housing totals of every polygon from one scan and one aggregate.
+
+    Columns ``accum_fuel_rel_area``, ``accum_fuel_ha``, ``n_fuel_rows`` and the
+    same for ``pop``. Each row is classified on the fly and summed into both
+    covers by conditional sums, so the observation table is read once and
+    shuffled once (map-side combined) for every polygon product.
+    """
+    fids = _codes(cfg.fuel_cover_ids)
+    rids = _codes(cfg.residential_attr_ids)
+    is_fuel = F.col("id_coberturas").isin(fids) if fids else F.lit(False)
+    is_pop = attribute_code(F.col("atributos")).isin(rids) if rids else F.lit(False)
+    rows = observations.select("edition", "id_polygon", is_fuel.alias("f"), is_pop.alias("p"),
+                               "superf_por", "superf_ha").where(F.col("f") | F.col("p"))
+    return rows.groupBy("edition", "id_polygon").agg(
+        F.sum(F.when(F.col("f"), F.col("superf_por"))).alias("accum_fuel_rel_area"),
+        F.sum(F.when(F.col("f"), F.col("superf_ha"))).alias("accum_fuel_ha"),
+        F.count_if(F.col("f")).alias("n_fuel_rows"),
+        F.sum(F.when(F.col("p"), F.col("superf_por"))).alias("accum_pop_rel_area"),
+        F.sum(F.when(F.col("p"), F.col("superf_ha"))).alias("accum_pop_ha"),
+        F.count_if(F.col("p")).alias("n_pop_rows"))
+
+
 def cover_totals(fuel_rows: DataFrame, residential_rows: DataFrame) -> DataFrame:
     """One row per polygon and cover ('fuel' or 'residential') with its totals."""
     tagged = (fuel_rows.withColumn("cover", F.lit("fuel"))

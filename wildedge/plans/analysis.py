@@ -57,25 +57,44 @@ class Analysis:
     def residential(self) -> DataFrame:
         return cover.residential(self.observations, self.config)
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        """Fuel and housing totals per polygon, from one scan of the observations."""
+        return cover.polygon_totals(self.observations, self.config)
+
     # checks ---------------------------------------------------------------
     def check_keys(self) -> None:
         """Fail when a fuel or housing polygon has several outline rows."""
         if not self.checked:
-            poly_ops.require_unique_outlines(self.fuel, self.residential, self.polygons)
+            t = self.totals
+            poly_ops.require_unique_outlines(t.where(F.col("n_fuel_rows") > 0),
+                                             t.where(F.col("n_pop_rows") > 0), self.polygons)
             self.checked = True
 
     # polygon products -----------------------------------------------------
     @cached_property
     def qualifying(self) -> DataFrame:
-        return mix_ops.qualifying_totals(self.residential, self.fuel, self.config)
+        thr = self.config.intermix_min_fuel_area
+        cond = (F.col("n_pop_rows") > 0) & (F.col("n_fuel_rows") > 0)
+        cond = cond & (F.col("accum_fuel_rel_area") >= F.lit(thr)) if thr is not None else F.lit(False)
+        return self.totals.where(cond).select(
+            "edition", "id_polygon", "accum_pop_rel_area", "accum_pop_ha",
+            "accum_fuel_rel_area", "accum_fuel_ha")
+
+    @cached_property
+    def _outlined(self) -> DataFrame:
+        return self.totals.join(self.polygons.select("edition", "id_polygon", "geom"),
+                                ["edition", "id_polygon"])
 
     def fuel_polygons(self) -> DataFrame:
         self.check_keys()
-        return poly_ops.fuel_polygons(self.fuel, self.polygons)
+        return self._outlined.where(F.col("n_fuel_rows") > 0).select(
+            "edition", "id_polygon", "geom", "accum_fuel_rel_area", "accum_fuel_ha")
 
     def residential_polygons(self) -> DataFrame:
         self.check_keys()
-        return poly_ops.residential_polygons(self.residential, self.polygons)
+        return self._outlined.where(F.col("n_pop_rows") > 0).select(
+            "edition", "id_polygon", "geom", "accum_pop_rel_area", "accum_pop_ha")
 
     def dense_fuel_polygons(self) -> DataFrame:
         return poly_ops.dense_fuel_polygons(self.fuel_polygons(), self.config)

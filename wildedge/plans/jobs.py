@@ -114,13 +114,13 @@ def repeated_observations(spark, data_dir, edition=DEFAULT_EDITION) -> DataFrame
 def intermix(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG) -> DataFrame:
     """Housing x fuel observation pairs of every intermix polygon."""
     a = Analysis.from_tables(spark, data_dir, edition, config_name)
-    return _one(mix_ops.intermix(a.residential, a.fuel, a.config))
+    return _one(mix_ops.intermix(a.residential, a.fuel, a.config, a.qualifying))
 
 
 def intermix_polygons(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG) -> DataFrame:
     """Intermix polygons with totals and outline, one row per outline row."""
     a = Analysis.from_tables(spark, data_dir, edition, config_name)
-    return _one(mix_ops.intermix_polygons(a.residential, a.fuel, a.polygons, a.config))
+    return _one(mix_ops.intermix_polygons(a.residential, a.fuel, a.polygons, a.config, a.qualifying))
 
 
 def intermix_by_edition(spark, data_dir, config_name=DEFAULT_CONFIG) -> DataFrame:
@@ -138,7 +138,8 @@ def intermix_category_mix(spark, data_dir, edition=DEFAULT_EDITION,
                           config_name=DEFAULT_CONFIG) -> DataFrame:
     """Which housing types mix with which fuel types in intermix polygons."""
     a = Analysis.from_tables(spark, data_dir, edition, config_name)
-    return _one(mix_ops.intermix_category_mix(mix_ops.intermix(a.residential, a.fuel, a.config)))
+    return _one(mix_ops.intermix_category_mix(
+        mix_ops.intermix(a.residential, a.fuel, a.config, a.qualifying)))
 
 
 # polygon products -------------------------------------------------------------
