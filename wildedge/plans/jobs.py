@@ -211,14 +211,15 @@ def isoperimetric_quotient(spark, data_dir, edition=DEFAULT_EDITION) -> DataFram
 def polygon_validation(spark, data_dir, edition=DEFAULT_EDITION, quarantine: str | None = None) -> DataFrame:
     """Outline rows that cannot serve as polygons, with the first reason.
 
-    When ``quarantine`` names a folder the failing rows are also written there
-    as Parquet (replacing an earlier quarantine of the same folder).
+    The failing rows are written as a quarantine table (Parquet) at
+    ``quarantine``, by default a new folder under the shared checkpoint
+    folder, and returned as read back from it.
     """
+    from wildedge.plans.store import new_run_id
     bad = geography.polygon_validation(_polys(spark, data_dir, edition))
-    if quarantine:
-        bad.write.mode("overwrite").parquet(quarantine)
-        return spark.read.parquet(quarantine).drop("edition")
-    return _one(bad)
+    target = quarantine or f"{default_target(spark, 'quarantine', edition, 'outlines')}/{new_run_id()}"
+    bad.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).drop("edition")
 
 
 def area_consistency(spark, data_dir, edition=DEFAULT_EDITION) -> DataFrame:
