@@ -41,7 +41,7 @@ def test_job_matches_sql(spark, data_root, name):
         try:
             got_df = getattr(jobs, name)(spark, folder)
         except Exception as exc:
-            # a job may fail by contract (repeated outline rows); then SQL has no answer
+            # a job fails on repeated outline rows by design; then SQL has no answer
             if type(exc).__name__ == "DuplicateOutlineError":
                 continue
             raise

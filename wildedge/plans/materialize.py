@@ -107,7 +107,10 @@ def views(spark: SparkSession, target: str, polygons: DataFrame, record: dict |
           register: bool = True) -> dict[str, DataFrame]:
     """The three views over the stored products (registered as temp views)."""
     record = record or store.latest_commit(spark, target)
-    read = lambda p: store.read_product(spark, target, p, record)
+
+    def read(product):
+        return store.read_product(spark, target, product, record)
+
     cfg = Config.from_row(read("config").collect()[0])
     fuel, res = read("fuel"), read("residential")
     out = {

@@ -84,7 +84,10 @@ def _accounts_for(old: dict, new_rows: DataFrame, now: dict) -> bool:
 
 def _incremental_parts(a: Analysis, target: str, old: dict, new_obs: DataFrame, new_poly: DataFrame):
     spark = a.observations.sparkSession
-    read = lambda p: store.read_product(spark, target, p, old)
+
+    def read(product):
+        return store.read_product(spark, target, product, old)
+
     touched = (new_obs.select(*KEYS).unionByName(new_poly.select(*KEYS)).distinct())
     # the touched set is bounded by the new deliveries, not by the tables
     fuel = read("fuel").unionByName(cover.fuel(new_obs, a.config))
