@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from wildedge.functions import geodesy, kernels, wkb
 
@@ -48,7 +49,8 @@ def test_small_box_area_against_closed_form():
 
     for lat in (28.0, 40.0, 60.0):
         d = 0.005
-        area, perim = kernels._area_perimeter(_box(-3.0, lat, d, d), kernels.GEODETIC_SRID)
+        outline = pa.array([wkb.encode(_box(-3.0, lat, d, d))])
+        area = kernels.outline_measures(outline, kernels.GEODETIC_SRID)["area_m2"][0].as_py()
         want = a * a * math.radians(d) * (zone(math.radians(lat + d)) - zone(math.radians(lat)))
         # edges along parallels are geodesics in the measure but not in the closed
         # form; over 500 m the difference stays far below one part in a million

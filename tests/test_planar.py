@@ -2,7 +2,7 @@ import numpy as np
 
 from tests.fixture_a import BOXES, PAIRS, box_outline
 from wildedge.functions import planar, wkb
-from wildedge.functions.union_area import union_area
+from tests.union_area import union_area
 from wildedge.operators.zones import zone_region
 
 DENSE = [1, 7, 10, 13, 17]

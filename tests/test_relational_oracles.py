@@ -6,6 +6,7 @@ import os
 import duckdb
 import pytest
 
+from wildedge.operators.polygons import DuplicateOutlineError
 from wildedge.plans import jobs
 from wildedge.plans.oracles import oracle_queries
 
@@ -40,11 +41,11 @@ def test_job_matches_sql(spark, data_root, name):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
         try:
             got_df = getattr(jobs, name)(spark, folder)
-        except Exception as exc:
-            # a job fails on repeated outline rows by design; then SQL has no answer
-            if type(exc).__name__ == "DuplicateOutlineError":
-                continue
-            raise
+        except DuplicateOutlineError:
+            # right only if outlines of this very product repeat; then SQL has no answer
+            repeated = {r["product"] for r in jobs.duplicate_keys(spark, folder).collect()}
+            assert name.removeprefix("dense_") in repeated
+            continue
         rel = con.sql(sql)
         assert got_df.columns == rel.columns
         assert _rows(tuple(r) for r in got_df.collect()) == _rows(rel.fetchall())

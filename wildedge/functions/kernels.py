@@ -43,36 +43,6 @@ def outline_stats(geoms: pa.Array) -> dict[str, pa.Array]:
     }
 
 
-def _area_perimeter(o: wkb.Outline, srid: int) -> tuple[float, float]:
-    if o.is_empty:
-        return 0.0, 0.0
-    if srid == PLANAR_SRID:
-        x, y = o.xs, o.ys
-    else:
-        lon0 = 0.5 * (o.xs.min() + o.xs.max())
-        lat0 = 0.5 * (o.ys.min() + o.ys.max())
-        x, y = geodesy.laea_forward(o.xs, o.ys, lon0, lat0)
-    area = 0.0
-    perim = 0.0
-    start = k = 0
-    for nr in o.part_sizes:
-        for j in range(nr):
-            m = int(o.ring_sizes[k])
-            rx, ry = x[start:start + m], y[start:start + m]
-            a = abs(planar.signed_area(rx, ry))
-            area += a if j == 0 else -a
-            if m > 1:
-                lx, ly = o.xs[start:start + m], o.ys[start:start + m]
-                nx, ny = np.roll(lx, -1), np.roll(ly, -1)
-                if srid == PLANAR_SRID:
-                    perim += float(np.sum(np.hypot(nx - lx, ny - ly)))
-                else:
-                    perim += float(np.sum(geodesy.vincenty_distance(lx, ly, nx, ny)))
-            start += m
-            k += 1
-    return area, perim
-
-
 def outline_measures(geoms: pa.Array, srid: int) -> dict[str, pa.Array]:
     """Area (m², holes subtracted) and perimeter (m) of each outline.
 
@@ -95,8 +65,8 @@ def outline_measures(geoms: pa.Array, srid: int) -> dict[str, pa.Array]:
         ring_len.append(o.ring_sizes)
         ring_owner.append(np.full(o.n_rings, i))
         shell = np.zeros(o.n_rings, dtype=bool)
-        shell[np.cumsum(o.part_sizes)[:-1]] = True
-        shell[0] = True
+        sizes = np.asarray(o.part_sizes)
+        shell[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
         ring_shell.append(shell)
     area = np.where(known, 0.0, np.nan)
     perim = np.where(known, 0.0, np.nan)

@@ -26,6 +26,7 @@ import numpy as np
 from wildedge.functions import planar
 
 _TOL = 0.0  # metres: margin inside a piece's side for a point to count as covered
+_CHUNK = 128  # raw edges compared with their surroundings at a time
 _SHIFT = 1e-7  # metres: coverage is tested just right of each raw edge, outside its own piece
 
 
@@ -63,8 +64,9 @@ def _grid_pairs(a_box: np.ndarray, b_box: np.ndarray, cell: float) -> tuple[np.n
 
 
 def _raw_curve(s: planar.Shape, d: float):
-    """Raw offset edges (ax, ay, bx, by, owner piece) and the convex pieces."""
-    pieces_x, pieces_y = [], []
+    """Raw offset edges (ax, ay, bx, by, owner piece), the convex pieces, and for each
+    piece the part of F it comes from as centre and half length (x, y, half)."""
+    pieces_x, pieces_y, sources = [], [], []
     ex0, ey0, ex1, ey1, own = [], [], [], [], []
     k = 6
     base = 0
@@ -88,6 +90,7 @@ def _raw_curve(s: planar.Shape, d: float):
         rect_id = base + np.arange(m)
         pieces_x.append(np.concatenate([rx, np.repeat(rx[:, -1:], k - 4, axis=1)], axis=1))
         pieces_y.append(np.concatenate([ry, np.repeat(ry[:, -1:], k - 4, axis=1)], axis=1))
+        sources.append(np.stack([(x + x2) / 2, (y + y2) / 2, ln / 2], axis=1))
         base += m
         # outer sides
         ex0.append(x + d * nx); ey0.append(y + d * ny)
@@ -119,6 +122,7 @@ def _raw_curve(s: planar.Shape, d: float):
             fan_id = base + np.arange(len(c))
             pieces_x.append(np.concatenate([x[c][:, None], ax], axis=1))
             pieces_y.append(np.concatenate([y[c][:, None], ay], axis=1))
+            sources.append(np.stack([x[c], y[c], np.zeros(len(c))], axis=1))
             base += len(c)
             for q in range(k - 2):
                 live = q < mm
@@ -128,7 +132,7 @@ def _raw_curve(s: planar.Shape, d: float):
         return None
     px, py = np.concatenate(pieces_x), np.concatenate(pieces_y)
     return (np.concatenate(ex0), np.concatenate(ey0), np.concatenate(ex1), np.concatenate(ey1),
-            np.concatenate(own), px, py)
+            np.concatenate(own), px, py, np.concatenate(sources))
 
 
 def _inside_f(qx: np.ndarray, qy: np.ndarray, s: planar.Shape) -> np.ndarray:
@@ -170,6 +174,89 @@ def _inside_f(qx: np.ndarray, qy: np.ndarray, s: planar.Shape) -> np.ndarray:
     return out
 
 
+def _shorter(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray, own: np.ndarray, most: float):
+    """The same edges in parts no longer than ``most``, which can be judged one by one."""
+    n = np.maximum(1, np.ceil(np.hypot(bx - ax, by - ay) / most)).astype(np.int64)
+    e = np.repeat(np.arange(len(ax)), n)
+    k = np.arange(len(e)) - np.repeat(np.cumsum(n) - n, n)
+    t0, t1 = k / n[e], (k + 1) / n[e]
+    dx, dy = (bx - ax)[e], (by - ay)[e]
+    return ax[e] + t0 * dx, ay[e] + t0 * dy, ax[e] + t1 * dx, ay[e] + t1 * dy, own[e]
+
+
+def _deep(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray, s: planar.Shape, d: float) -> np.ndarray:
+    """True for raw edges that lie wholly inside the zone, nearer than 0.83 d to a vertex of F.
+
+    One vertex for each small cell stands for its neighbours, so a dense outline
+    costs no more than a coarse one of the same size.
+    """
+    out = np.zeros(len(ax), dtype=bool)
+    cells = np.stack([np.floor(s.ax / (d / 8)), np.floor(s.ay / (d / 8))], 1)
+    _, first = np.unique(cells, axis=0, return_index=True)
+    vx, vy = s.ax[first], s.ay[first]
+    mx, my, reach = (ax + bx) / 2, (ay + by) / 2, 0.83 * d - np.hypot(bx - ax, by - ay) / 2
+    for c in range(0, len(ax), _CHUNK):
+        part = slice(c, c + _CHUNK)
+        x, y = mx[part], my[part]
+        near = (vx > x.min() - d) & (vx < x.max() + d) & (vy > y.min() - d) & (vy < y.max() + d)
+        gap = np.hypot(x[:, None] - vx[near], y[:, None] - vy[near]).min(axis=1, initial=np.inf)
+        out[part] = gap < reach[part]
+    return out
+
+
+def _near_pieces(e_box: np.ndarray, px: np.ndarray, py: np.ndarray, source: np.ndarray, d: float,
+                 nearest: int | None = None):
+    """Pairs (edge, piece) that may meet, for a bounded number of edges at a time.
+
+    A piece reaches no farther than ``d`` from the part of F it comes from.
+    """
+    p_box = np.stack([px.min(1), py.min(1), px.max(1), py.max(1)], 1)
+    for c in range(0, len(e_box), _CHUNK):
+        box = e_box[c:c + _CHUNK]
+        low, high = box[:, :2].min(axis=0), box[:, 2:].max(axis=0)
+        centre, radius = (low + high) / 2, np.hypot(*(high - low)) / 2
+        near = np.nonzero(np.hypot(*(source[:, :2] - centre).T) <= source[:, 2] + radius + d * (1 + 1e-9))[0]
+        mid, half = (box[:, :2] + box[:, 2:]) / 2, np.hypot(*(box[:, 2:] - box[:, :2]).T) / 2
+        gap = (mid[:, :1] - source[near, 0]) ** 2 + (mid[:, 1:] - source[near, 1]) ** 2
+        meet = gap <= (half[:, None] + source[near, 2] + d * (1 + 1e-9)) ** 2
+        for k, side in ((0, 2), (1, 3)):
+            meet &= (box[:, k, None] <= p_box[near, side]) & (box[:, side, None] >= p_box[near, k])
+        if nearest is not None and len(near) > nearest:
+            few = np.argpartition(np.where(meet, gap, np.inf), nearest, axis=1)[:, :nearest]
+            best = np.zeros_like(meet)
+            np.put_along_axis(best, few, True, axis=1)
+            meet &= best
+        e, p = np.nonzero(meet)
+        yield e + c, near[p]
+
+
+def _right(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray):
+    """The edges, shifted a hair to their right."""
+    ln = np.hypot(bx - ax, by - ay)
+    ln = np.where(ln > 0, ln, 1.0)
+    sx, sy = (by - ay) / ln * _SHIFT, -(bx - ax) / ln * _SHIFT
+    return ax + sx, ay + sy, bx + sx, by + sy
+
+
+def _inside_piece(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray, vx: np.ndarray, vy: np.ndarray):
+    """The part of each edge inside its convex piece, from t0 to t1, and whether there is one."""
+    wx, wy = planar._next(vx), planar._next(vy)
+    sx, sy = wx - vx, wy - vy
+    sl = np.hypot(sx, sy)
+    live = sl > 0
+    sl = np.where(live, sl, 1.0)
+    f0 = (sx * (ay[:, None] - vy) - sy * (ax[:, None] - vx)) / sl - _TOL
+    f1 = (sx * (by[:, None] - vy) - sy * (bx[:, None] - vx)) / sl - _TOL
+    with np.errstate(divide="ignore", invalid="ignore"):
+        tc = f0 / (f0 - f1)
+    enter = live & (f0 <= 0) & (f1 > 0)
+    leave = live & (f0 > 0) & (f1 <= 0)
+    never = live & (f0 <= 0) & (f1 <= 0)
+    t0 = np.max(np.where(enter, tc, 0.0), axis=1)
+    t1 = np.min(np.where(leave, tc, 1.0), axis=1)
+    return t0, t1, ~np.any(never, axis=1) & (t1 > t0)
+
+
 def zone_area(s: planar.Shape, d: float) -> float:
     """Area of the zone of ``s`` at distance ``d`` (overlaps counted once)."""
     if s.is_empty:
@@ -182,45 +269,37 @@ def zone_area(s: planar.Shape, d: float) -> float:
     raw = _raw_curve(s, d)
     if raw is None:
         return f_area
-    ax, ay, bx, by, own, px, py = raw
+    ax, ay, bx, by, own, px, py, source = raw
+    span = max(s.bbox[2] - s.bbox[0], s.bbox[3] - s.bbox[1]) + 2 * d
+    ax, ay, bx, by, own = _shorter(ax, ay, bx, by, own, max(d / 8, span / 500))
+    rim = ~_deep(ax, ay, bx, by, s, d)
+    ax, ay, bx, by, own = ax[rim], ay[rim], bx[rim], by[rim], own[rim]
+    ne = len(ax)
+    # an edge that one of the nearest pieces holds wholly needs no more tests
+    e_box = np.stack([np.minimum(ax, bx), np.minimum(ay, by), np.maximum(ax, bx), np.maximum(ay, by)], 1)
+    ends = _right(ax, ay, bx, by)
+    held = np.zeros(ne, dtype=bool)
+    for e_, p_ in _near_pieces(e_box, px, py, source, d, nearest=8):
+        t0, t1, ok = _inside_piece(*(c[e_] for c in ends), px[p_], py[p_])
+        held[e_[ok & (p_ != own[e_]) & (t0 <= 0) & (t1 >= 1)]] = True
+    ax, ay, bx, by, own = ax[~held], ay[~held], bx[~held], by[~held], own[~held]
     ne = len(ax)
     # integrate the raw edges, test coverage on copies shifted to their right
-    ln = np.hypot(bx - ax, by - ay)
-    ln = np.where(ln > 0, ln, 1.0)
-    sx_, sy_ = (by - ay) / ln * _SHIFT, -(bx - ax) / ln * _SHIFT
-    cax, cay, cbx, cby = ax + sx_, ay + sy_, bx + sx_, by + sy_
+    cax, cay, cbx, cby = _right(ax, ay, bx, by)
     e_box = np.stack([np.minimum(ax, bx) - 2 * _SHIFT, np.minimum(ay, by) - 2 * _SHIFT,
                       np.maximum(ax, bx) + 2 * _SHIFT, np.maximum(ay, by) + 2 * _SHIFT], 1)
-    p_box = np.stack([px.min(1), py.min(1), px.max(1), py.max(1)], 1)
-    cell = max(d, float(np.median(p_box[:, 2] - p_box[:, 0])), 1e-9)
     iv_e, iv_0, iv_1 = [], [], []
     # coverage by convex pieces: one open interval per (edge, piece)
-    ei, pj = _grid_pairs(e_box, p_box, cell)
-    sel = pj != own[ei]
-    ei, pj = ei[sel], pj[sel]
-    for c0 in range(0, len(ei), 2_000_000):
-        e_, p_ = ei[c0:c0 + 2_000_000], pj[c0:c0 + 2_000_000]
-        vx, vy = px[p_], py[p_]
-        wx, wy = planar._next(vx), planar._next(vy)
-        sx, sy = wx - vx, wy - vy
-        sl = np.hypot(sx, sy)
-        live = sl > 0
-        sl = np.where(live, sl, 1.0)
-        f0 = (sx * (cay[e_][:, None] - vy) - sy * (cax[e_][:, None] - vx)) / sl - _TOL
-        f1 = (sx * (cby[e_][:, None] - vy) - sy * (cbx[e_][:, None] - vx)) / sl - _TOL
-        with np.errstate(divide="ignore", invalid="ignore"):
-            tc = f0 / (f0 - f1)
-        enter = live & (f0 <= 0) & (f1 > 0)
-        leave = live & (f0 > 0) & (f1 <= 0)
-        never = live & (f0 <= 0) & (f1 <= 0)
-        t0 = np.max(np.where(enter, tc, 0.0), axis=1)
-        t1 = np.min(np.where(leave, tc, 1.0), axis=1)
-        ok = ~np.any(never, axis=1) & (t1 > t0)
+    for e_, p_ in _near_pieces(e_box, px, py, source, d):
+        sel = p_ != own[e_]
+        e_, p_ = e_[sel], p_[sel]
+        t0, t1, ok = _inside_piece(cax[e_], cay[e_], cbx[e_], cby[e_], px[p_], py[p_])
         iv_e.append(e_[ok]); iv_0.append(t0[ok]); iv_1.append(t1[ok])
     # coverage by F: split at crossings with F's edges, test midpoints
     f_box = np.stack([np.minimum(s.ax, s.bx), np.minimum(s.ay, s.by),
                       np.maximum(s.ax, s.bx), np.maximum(s.ay, s.by)], 1)
-    ci, fj = _grid_pairs(e_box, f_box, cell)
+    sizes = [float(np.median(box[:, 2:] - box[:, :2])) for box in (e_box, f_box) if len(box)]
+    ci, fj = _grid_pairs(e_box, f_box, max(*sizes, span / 2000, 1e-9))
     rx, ry = cbx[ci] - cax[ci], cby[ci] - cay[ci]
     qx, qy = s.bx[fj] - s.ax[fj], s.by[fj] - s.ay[fj]
     den = rx * qy - ry * qx

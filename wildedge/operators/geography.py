@@ -30,17 +30,13 @@ _STATS = [
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread rows over the cluster's parallelism before a Python kernel.
+    """Hash-spread rows before a Python kernel.
 
     A scan of a few large files can yield fewer partitions than there are
-    cores; the Arrow kernels are CPU-bound, so they get at least one
-    partition per core. Inputs that already have enough partitions (any
-    large table) are left as they are, without a shuffle.
+    cores, and the Arrow kernels are CPU-bound. Adaptive execution merges the
+    partitions that turn out small.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n, *keys) if keys else df.repartition(n)
-    return df
+    return df.repartition(*keys)
 
 
 def _keys(df: DataFrame) -> list[str]:

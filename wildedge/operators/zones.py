@@ -15,16 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wildedge.functions import kernels, planar, wkb
-from wildedge.functions.union_area import union_area
-from wildedge.functions.zone_area import zone_area as boundary_zone_area
+from wildedge.functions.zone_area import zone_area
 from wildedge.operators.geography import GEODETIC_SRID, PLANAR_SRID, _arrow, spread
 
 
-# Outlines up to this many vertices are integrated by slabs; larger ones
-# along the zone boundary, whose cost grows with local overlap only.
-SLAB_MAX_VERTICES = 400
-
-
 def _oriented_piece_rings(p: planar.Pieces):
     polys = []
     for i in range(len(p)):
@@ -44,7 +38,12 @@ def _oriented_piece_rings(p: planar.Pieces):
 
 def zone_region(s: planar.Shape, d: float):
     """The zone as a list of polygons (outline and pieces) whose union it is."""
-    polys = [list(s.rings)]
+    polys = []
+    for ring in s.rings:  # a shell runs counter-clockwise, its holes follow it clockwise
+        if not polys or planar.signed_area(*ring) > 0:
+            polys.append([ring])
+        else:
+            polys[-1].append(ring)
     if d > 0:
         polys += _oriented_piece_rings(planar.zone_pieces(s, d))
     return polys
@@ -65,8 +64,8 @@ def zone_areas(fuel_polys: DataFrame, distances: tuple[float, float, float],
     """Area (m², overlaps counted once) of each polygon's zone at each tier.
 
     One row per polygon and tier, spread so tiers of one large outline run in
-    parallel tasks. Small outlines are integrated by slabs, large ones along
-    the zone boundary (:mod:`wildedge.functions.zone_area`); both are exact.
+    parallel tasks, and integrated along the zone's boundary
+    (:mod:`wildedge.functions.zone_area`).
     NULL, empty or unreadable outlines give NULL zone number and area.
     Distance 0 gives the outline's own planar area.
     """
@@ -92,10 +91,7 @@ def zone_areas(fuel_polys: DataFrame, distances: tuple[float, float, float],
                     zone = None if srid == PLANAR_SRID else kernels.center_zone(o)
                     x, y = kernels.to_plane(o, srid, zone)
                     s = planar.shape(o, x - x[0], y - y[0])
-                    if o.n_vertices <= SLAB_MAX_VERTICES:
-                        area = union_area(zone_region(s, dist[i]))
-                    else:
-                        area = boundary_zone_area(s, dist[i])
+                    area = zone_area(s, dist[i])
                 out["edition"].append(ed[i])
                 out["id_polygon"].append(ids[i])
                 out["tier"].append(tier[i])

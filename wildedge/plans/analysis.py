@@ -38,7 +38,7 @@ class Analysis:
     config: Config
     srid: int = GEODETIC_SRID
     cell: float | None = None
-    checked: bool = field(default=False, init=False)
+    checked: set[str] = field(default_factory=set, init=False)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str,
@@ -63,13 +63,13 @@ class Analysis:
         return cover.polygon_totals(self.observations, self.config)
 
     # checks ---------------------------------------------------------------
-    def check_keys(self) -> None:
-        """Fail when a fuel or housing polygon has several outline rows."""
-        if not self.checked:
-            t = self.totals
-            poly_ops.require_unique_outlines(t.where(F.col("n_fuel_rows") > 0),
-                                             t.where(F.col("n_pop_rows") > 0), self.polygons)
-            self.checked = True
+    def check_keys(self, *kinds: str) -> None:
+        """Fail when a polygon of these kinds (fuel, pop; both if none is named) has several outline rows."""
+        new = set(kinds or ("fuel", "pop")) - self.checked
+        if new:
+            fuel, pop = (self.totals.where(F.col(f"n_{k}_rows") > 0) if k in new else None for k in ("fuel", "pop"))
+            poly_ops.require_unique_outlines(fuel, pop, self.polygons)
+            self.checked |= new
 
     # polygon products -----------------------------------------------------
     @cached_property
@@ -87,12 +87,12 @@ class Analysis:
                                 ["edition", "id_polygon"])
 
     def fuel_polygons(self) -> DataFrame:
-        self.check_keys()
+        self.check_keys("fuel")
         return self._outlined.where(F.col("n_fuel_rows") > 0).select(
             "edition", "id_polygon", "geom", "accum_fuel_rel_area", "accum_fuel_ha")
 
     def residential_polygons(self) -> DataFrame:
-        self.check_keys()
+        self.check_keys("pop")
         return self._outlined.where(F.col("n_pop_rows") > 0).select(
             "edition", "id_polygon", "geom", "accum_pop_rel_area", "accum_pop_ha")
 
@@ -102,6 +102,7 @@ class Analysis:
     # interface ------------------------------------------------------------
     def pairs(self) -> DataFrame:
         """Exposure pairs of all three tiers, with a ``tier`` column."""
+        self.check_keys()
         if not self.config.fuel_cover_ids:
             dense = self.dense_fuel_polygons().where(F.lit(False))
         else:

@@ -9,6 +9,7 @@ result; all-edition jobs keep it.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -356,7 +357,7 @@ def interface_by_edition(spark, data_dir, config_name=DEFAULT_CONFIG) -> DataFra
         log.warning("editions skipped for repeated outline rows: %s", ", ".join(skipped))
     good = [e for e in present if e not in skipped]
     a = _analysis(spark, data_dir, good, config_name)
-    a.checked = True  # editions with violations were removed above
+    a.checked |= {"fuel", "pop"}  # editions with violations were removed above
     return a.interface()
 
 
@@ -379,7 +380,7 @@ def edition_exposure_change(spark, data_dir, config_name=DEFAULT_CONFIG) -> Data
                .join(probe.polygons.select(*keys), keys, "left_semi"))
     if good:
         a = _analysis(spark, data_dir, good, config_name)
-        a.checked = True
+        a.checked |= {"fuel", "pop"}
         cls = a.interface().select(*keys, "prevalent_exposure")
     else:
         cls = spark.createDataFrame([], "edition string, id_polygon bigint, prevalent_exposure int")
@@ -469,10 +470,11 @@ def rejected_configs(spark, data_dir) -> DataFrame:
 
 # stored products ------------------------------------------------------------------
 
-def default_target(spark: SparkSession, kind: str, edition: str, config_name: str) -> str:
-    """Storage location under the cluster's shared checkpoint folder."""
+def default_target(spark: SparkSession, data_dir: str, kind: str, edition: str, config_name: str) -> str:
+    """Storage location under the cluster's shared checkpoint folder, one for each source folder."""
     from wildedge.session import checkpoint_root
-    return f"{checkpoint_root(spark)}/wildedge/{kind}/{edition}/{config_name}"
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/wildedge/{source}/{kind}/{edition}/{config_name}"
 
 
 def wui_materialize(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG,
@@ -480,7 +482,7 @@ def wui_materialize(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAUL
     """Build and store every product of one edition and parameter set; return the manifest."""
     from wildedge.plans.materialize import materialize
     a = Analysis.from_tables(spark, data_dir, edition, config_name, with_loaded_at=True)
-    return materialize(a, target or default_target(spark, "products", edition, config_name))
+    return materialize(a, target or default_target(spark, data_dir, "products", edition, config_name))
 
 
 def materialized_lookup(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG,
@@ -489,7 +491,7 @@ def materialized_lookup(spark, data_dir, edition=DEFAULT_EDITION, config_name=DE
     """Range lookup on the stored interface table; builds the products only if none are stored."""
     from wildedge.plans import store
     from wildedge.plans.materialize import lookup
-    target = target or default_target(spark, "products", edition, config_name)
+    target = target or default_target(spark, data_dir, "products", edition, config_name)
     try:
         store.latest_commit(spark, target)
     except store.NoStoredRun:
@@ -502,7 +504,7 @@ def wui_map_export(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT
     """Intermix and interface polygons written as map layers; returns the written rows."""
     from wildedge.plans.materialize import export_map_layers
     a = Analysis.from_tables(spark, data_dir, edition, config_name)
-    out = export_map_layers(a, target or default_target(spark, "map_layers", edition, config_name))
+    out = export_map_layers(a, target or default_target(spark, data_dir, "map_layers", edition, config_name))
     return out.drop("edition")
 
 
@@ -512,7 +514,7 @@ def interface_custom_config(spark, data_dir, edition=DEFAULT_EDITION, config_nam
     from wildedge.plans.materialize import store_with_config
     a = Analysis.from_tables(spark, data_dir, edition, config_name)
     result = a.interface().drop("edition").withColumn("config_name", F.lit(config_name))
-    return store_with_config(a, target or default_target(spark, "custom", edition, config_name), result)
+    return store_with_config(a, target or default_target(spark, data_dir, "custom", edition, config_name), result)
 
 
 def exposure_zone_outlines(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG) -> DataFrame:

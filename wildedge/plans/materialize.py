@@ -15,6 +15,9 @@ statistics skip files in range lookups.
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +81,10 @@ def build_products(a: Analysis, target: str, run_id: str, pairs: DataFrame | Non
     paths = {p: f"{base}/{p}" for p in STORED}
     parts = parts or {}
 
+    edition = _edition(a)
+
     def put(name, df, sort_by=None, range_by=None):
+        df = df if edition is None else df.drop("edition")
         df = store.with_comments(df, COLUMN_COMMENTS)
         store.write_product(df, paths[name], sort_by=sort_by, range_by=range_by)
 
@@ -91,14 +97,14 @@ def build_products(a: Analysis, target: str, run_id: str, pairs: DataFrame | Non
     pairs_path = f"{base}/_exposure_pairs"
     pairs = a.pairs() if pairs is None else pairs
     pairs.write.mode("errorifexists").partitionBy("tier").parquet(pairs_path)
-    stored_pairs = spark.read.parquet(pairs_path)
+    stored_pairs = spark.read.schema(pairs.schema).parquet(pairs_path)
     for t in iface_ops.TIERS:
         put(f"interface{t}", iface_ops.tier_pairs(stored_pairs, t), sort_by=["fuel_polygon", "pop_polygon"])
     iface = parts.get("interface")
     if iface is None:
-        res = spark.read.parquet(paths["residential_polygons"])
+        res = store.read_keyed(spark, target, "residential_polygons", {"run_id": run_id, "edition": edition})
         iface = iface_ops.interface(stored_pairs, res, a.srid)
-    put("interface", iface, range_by="exposed_ha", sort_by=["exposed_ha"])
+    put("interface", iface, range_by=["exposed_ha", "id_polygon"], sort_by=["exposed_ha"])
     paths["_exposure_pairs"] = pairs_path
     return paths
 
@@ -109,7 +115,7 @@ def views(spark: SparkSession, target: str, polygons: DataFrame, record: dict |
     record = record or store.latest_commit(spark, target)
 
     def read(product):
-        return store.read_product(spark, target, product, record)
+        return store.read_keyed(spark, target, product, record)
 
     cfg = Config.from_row(read("config").collect()[0])
     fuel, res = read("fuel"), read("residential")
@@ -135,8 +141,8 @@ def finish(a: Analysis, target: str, run_id: str, marks: dict) -> dict:
     base = store.run_dir(target, run_id)
     counts = [(p, spark.read.parquet(f"{base}/{p}").count()) for p in STORED]
     record = {"run_id": run_id, "edition": _edition(a), "config_name": a.config.config_name,
-              "inputs": marks, "table_comments": TABLE_COMMENTS}
-    v = views(spark, target, a.polygons, {"run_id": run_id}, register=False)
+              "parameters": parameters(a), "inputs": marks, "table_comments": TABLE_COMMENTS}
+    v = views(spark, target, a.polygons, record, register=False)
     counts += [(name, v[name].count()) for name in VIEWS]
     record["manifest"] = counts
     store.commit(spark, target, run_id, {k: val for k, val in record.items() if k != "run_id"})
@@ -144,6 +150,11 @@ def finish(a: Analysis, target: str, run_id: str, marks: dict) -> dict:
     return record
 
 
+def parameters(a: Analysis) -> str:
+    """The values of the parameter set, to tell whether a stored run used the same."""
+    return json.dumps(asdict(a.config), sort_keys=True, default=str)
+
+
 def _edition(a: Analysis) -> str | None:
     eds = [r.edition for r in a.polygons.select("edition").distinct().limit(2).collect()]
     return eds[0] if len(eds) == 1 else None
@@ -190,8 +201,9 @@ def export_map_layers(a: Analysis, target: str) -> DataFrame:
     inter = iface_ops.interface_polygons(a.interface(), a.polygons).select(
         F.lit("interface").alias("layer"), "edition", "id_polygon", "prevalent_exposure", "geom")
     path = f"{target.rstrip('/')}/{store.new_run_id()}"
-    mix.unionByName(inter).write.partitionBy("layer", "edition").parquet(path)
-    return spark.read.parquet(path).select("layer", "edition", "id_polygon", "prevalent_exposure", "geom")
+    layers = mix.unionByName(inter)
+    layers.write.partitionBy("layer", "edition").parquet(path)
+    return spark.read.schema(layers.schema).parquet(path).select("layer", "edition", "id_polygon", "prevalent_exposure", "geom")
 
 
 def store_with_config(a: Analysis, target: str, result: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import json
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +44,14 @@ def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
 
 
 def write_product(df: DataFrame, path: str, sort_by: list[str] | None = None,
-                  range_by: str | None = None) -> None:
-    """Write one product; ``range_by`` clusters files by a lookup column."""
+                  range_by: list[str] | None = None) -> None:
+    """Write one product; ``range_by`` clusters files by lookup columns.
+
+    The last of those should be a key, so that equal or null values of the others
+    still spread over several files.
+    """
     if range_by:
-        df = df.repartitionByRange(range_by)
+        df = df.repartitionByRange(*range_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     df.write.mode("errorifexists").parquet(path)
@@ -62,11 +67,11 @@ def commit(spark: SparkSession, target: str, run_id: str, record: dict) -> None:
 def latest_commit(spark: SparkSession, target: str) -> dict:
     """The record of the most recent committed run (the commit log is tiny)."""
     try:
-        log = spark.read.json(f"{target.rstrip('/')}/{COMMITS}/*")
-    except Exception as exc:  # no commit folder yet
+        log = spark.read.schema("run_id string, record string").json(f"{target.rstrip('/')}/{COMMITS}/*")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise NoStoredRun(target) from exc
-    if "run_id" not in log.columns:
-        raise NoStoredRun(target)
     rows = log.orderBy(F.col("run_id").desc()).limit(1).collect()
     if not rows:
         raise NoStoredRun(target)
@@ -77,3 +82,9 @@ def read_product(spark: SparkSession, target: str, product: str, record: dict |
     """A stored product of the latest (or the given) committed run."""
     record = record or latest_commit(spark, target)
     return spark.read.parquet(f"{run_dir(target, record['run_id'])}/{product}")
+
+
+def read_keyed(spark: SparkSession, target: str, product: str, record: dict) -> DataFrame:
+    """A stored product with its edition as a column, which files of one edition leave out."""
+    df = read_product(spark, target, product, record)
+    return df if "edition" in df.columns else df.withColumn("edition", F.lit(record["edition"]))

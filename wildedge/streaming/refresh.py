@@ -4,8 +4,8 @@ Deliveries are append-only and every row counts, whatever its ``loaded_at``.
 The stored run records, per input table, the row count, an order-free
 content fingerprint and the latest ``loaded_at`` (the watermark). A refresh:
 
-1. recomputes the marks; if they are unchanged the stored products stay as
-   they are and their manifest is returned;
+1. recomputes the marks; if they and the parameters are unchanged the stored
+   products stay as they are and their manifest is returned;
 2. otherwise takes the rows delivered after the watermark; when the stored
    rows plus those rows account for the current tables exactly, only the
    polygons they touch are rebuilt: row products gain the new rows, polygon
@@ -54,7 +54,8 @@ def refresh(a: Analysis, target: str) -> DataFrame:
     except store.NoStoredRun:
         return mat.materialize(a, target)
     now = mat._input_marks(a)
-    if (now["observations"]["hash"] == old["inputs"]["observations"]["hash"]
+    same_parameters = old.get("parameters") == mat.parameters(a)
+    if (same_parameters and now["observations"]["hash"] == old["inputs"]["observations"]["hash"]
             and now["polygons"]["hash"] == old["inputs"]["polygons"]["hash"]
             and now["observations"]["rows"] == old["inputs"]["observations"]["rows"]
             and now["polygons"]["rows"] == old["inputs"]["polygons"]["rows"]):
@@ -62,7 +63,7 @@ def refresh(a: Analysis, target: str) -> DataFrame:
     a.check_keys()
     new_obs = _since(a.observations, old["inputs"]["observations"]["watermark"])
     new_poly = _since(a.polygons, old["inputs"]["polygons"]["watermark"])
-    incremental = (old.get("config_name") == a.config.config_name
+    incremental = (same_parameters
                    and _accounts_for(old["inputs"]["observations"], new_obs, now["observations"])
                    and _accounts_for(old["inputs"]["polygons"], new_poly, now["polygons"]))
     run_id = store.new_run_id()
@@ -86,7 +87,7 @@ def _incremental_parts(a: Analysis, target: str, old: dict, new_obs: DataFrame,
     spark = a.observations.sparkSession
 
     def read(product):
-        return store.read_product(spark, target, product, old)
+        return store.read_keyed(spark, target, product, old)
 
     touched = (new_obs.select(*KEYS).unionByName(new_poly.select(*KEYS)).distinct())
     # the touched set is bounded by the new deliveries, not by the tables
