@@ -463,9 +463,13 @@ def config_sweep(spark, data_dir, edition=DEFAULT_EDITION) -> DataFrame:
 
 
 def rejected_configs(spark, data_dir) -> DataFrame:
-    """Stored parameter sets that fail validation, with the reason."""
-    _, rejected = validate_configs(spark, table_path(data_dir, CONFIGS))
-    return spark.createDataFrame(sorted(rejected.items()), "config_name string, reason string")
+    """Faults of the stored parameter sets that are refused, one row per parameter at fault."""
+    lists = [(name, F.when(F.col(name).isNull(), "null")) for name in ("fuel_cover_ids", "residential_attr_ids")]
+    distances = [(name, F.when(F.col(name).isNull(), "null").when(F.col(name) < 0, "negative"))
+                 for name in ("exposure_distance1", "exposure_distance2", "exposure_distance3")]
+    faults = F.array(*(F.struct(F.lit(name).alias("parameter"), reason.alias("reason")) for name, reason in lists + distances))
+    return read_config_table(spark, table_path(data_dir, CONFIGS)).select(
+        "config_name", F.inline(faults)).where("reason is not null")
 
 
 # stored products ------------------------------------------------------------------
