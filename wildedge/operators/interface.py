@@ -97,6 +97,49 @@ def fuel_source_exposure(pairs: DataFrame) -> DataFrame:
             .withColumnRenamed("fuel_polygon", "id_polygon"))
 
 
+def exposure_by_fuel_category(fuel_rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per fuel cover code and tier: housing polygons reached, and their hectares.
+
+    A housing polygon counts once per code and tier, however many fuel polygons or
+    observations lead to it; one reached by several codes counts under each.
+    """
+    codes = fuel_rows.select("edition", F.col("id_polygon").alias("fuel_polygon"), "category").distinct()
+    reached = pairs.join(codes, ["edition", "fuel_polygon"]).groupBy(
+        "edition", "category", "tier", "pop_polygon").agg(F.max("accum_pop_ha").alias("ha"))
+    return reached.groupBy("edition", "category", "tier").agg(
+        F.count(F.lit(1)).alias("n_polygons"), F.sum("ha").alias("ha"))
+
+
+def fuel_treatment_gain(pairs: DataFrame) -> DataFrame:
+    """What clearing each fuel polygon alone would change for the housing it reaches.
+
+    Housing is freed if no other fuel reaches it, and relieved if others do, but all
+    in higher tiers. So at most one fuel polygon matters to each housing polygon: the
+    only one in its lowest tier.
+    """
+    nearest = pairs.groupBy("edition", "fuel_polygon", "pop_polygon").agg(
+        F.min("tier").alias("tier"), F.max("accum_pop_ha").alias("ha"))
+    in_tier = [F.count_if(F.col("tier") == t) for t in TIERS]
+    housing = nearest.groupBy("edition", "pop_polygon").agg(
+        F.min(F.struct("tier", "fuel_polygon")).alias("first"), F.max("ha").alias("ha"),
+        F.count(F.lit(1)).alias("n"), F.array(*in_tier).alias("n_in_tier"))
+    alone = housing.where(F.element_at("n_in_tier", F.col("first.tier")) == 1)
+    freed = F.col("n") == 1
+    gain = alone.groupBy("edition", F.col("first.fuel_polygon").alias("fuel_polygon")).agg(
+        F.count_if(freed).alias("n_freed"), F.sum(F.when(freed, F.col("ha"))).alias("freed_ha"),
+        F.count_if(~freed).alias("n_relieved"), F.sum(F.when(~freed, F.col("ha"))).alias("relieved_ha"))
+    sources = nearest.select("edition", "fuel_polygon").distinct()
+    return sources.join(gain, ["edition", "fuel_polygon"], "left").na.fill(0).withColumnRenamed("fuel_polygon", "id_polygon")
+
+
+def changed_classes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Polygons whose exposure class differs between two sets of pairs; NULL where unexposed."""
+    keys = ["edition", "id_polygon"]
+    old, new = (prevalent_exposure(exposure_profile(pairs)).withColumnRenamed("prevalent_exposure", name)
+                for pairs, name in ((before, "exposure_before"), (after, "exposure_after")))
+    return old.join(new, keys, "full").where(~F.col("exposure_before").eqNullSafe(F.col("exposure_after")))
+
+
 def top_fuel_sources(sources: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` fuel polygons reaching most housing in the widest zone, ranked.
 

@@ -21,12 +21,12 @@ from pyspark.sql import types as T
 
 from wildedge.functions import planar, wkb
 from wildedge.operators import cover, geography, interface as iface_ops
-from wildedge.operators import intermix as mix_ops, polygons as poly_ops
+from wildedge.operators import intermix as mix_ops, polygons as poly_ops, sweep
 from wildedge.operators.spatial import intersecting_pairs, outline_boxes
 from wildedge.operators.zones import zone_areas
 from wildedge.plans.analysis import (
     CONFIGS, OBSERVATIONS, POLYGONS, Analysis, editions_present, editions_with_duplicates)
-from wildedge.sources.config import load_config, read_config_table, validate_configs
+from wildedge.sources.config import Config, load_config, read_config_table, validate_configs
 from wildedge.sources.tables import (
     read_observations, read_polygons, select_edition, table_path)
 
@@ -434,32 +434,55 @@ def wui_polygon_class(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFA
     return _one(iface_ops.wui_polygon_class(a.residential_polygons(), a.qualifying, a.interface()))
 
 
-def config_sweep(spark, data_dir, edition=DEFAULT_EDITION) -> DataFrame:
-    """Exposure classes under every accepted parameter set, in one job.
+def exposure_by_fuel_category(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG) -> DataFrame:
+    """Exposed housing by the cover codes of the fuel that reaches it, per tier."""
+    a = _analysis(spark, data_dir, edition, config_name)
+    return _one(iface_ops.exposure_by_fuel_category(a.fuel, a.pairs()))
 
-    Rejected sets are logged and give no rows; the parameter table is small
-    and fixed, so the sets are unrolled on the driver into one union plan.
-    """
+
+def fuel_treatment_gain(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG) -> DataFrame:
+    """Housing freed or relieved by clearing each dense fuel polygon alone."""
+    return _one(iface_ops.fuel_treatment_gain(_analysis(spark, data_dir, edition, config_name).pairs()))
+
+
+def late_delivery_impact(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG,
+                         cutoff: str = "2008-01-01 00:00:00") -> DataFrame:
+    """Housing polygons whose exposure class changed by what was delivered from ``cutoff`` on."""
+    a = Analysis.from_tables(spark, data_dir, edition, config_name, with_loaded_at=True)
+    early = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    before = Analysis(a.observations.where(early), a.polygons.where(early), a.config)
+    return _one(iface_ops.changed_classes(before.pairs(), a.pairs()))
+
+
+def _accepted_configs(spark, data_dir) -> list[Config]:
+    """The valid parameter sets in name order; the others are logged."""
     accepted, rejected = validate_configs(spark, table_path(data_dir, CONFIGS))
     for name, why in rejected.items():
         log.warning("parameter set %s rejected: %s", name, why)
-    obs = _obs(spark, data_dir, edition)
-    polys = _polys(spark, data_dir, edition)
-    parts = []
-    for cfg in accepted:
-        if not cfg.fuel_cover_ids:
-            continue
-        a = Analysis(obs, polys, cfg)
-        parts.append(a.interface().groupBy("prevalent_exposure")
-                     .agg(F.count(F.lit(1)).alias("n_polygons"))
-                     .select(F.lit(cfg.config_name).alias("config_name"),
-                             "prevalent_exposure", "n_polygons"))
-    if not parts:
+    return accepted
+
+
+def config_sweep(spark, data_dir, edition=DEFAULT_EDITION) -> DataFrame:
+    """Exposed polygons per class under every accepted parameter set, from one spatial join."""
+    configs = _accepted_configs(spark, data_dir)
+    if not configs:
         return spark.createDataFrame([], "config_name string, prevalent_exposure int, n_polygons bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    classes = sweep.exposure_classes(sweep.memberships(_obs(spark, data_dir, edition), configs),
+                                     _polys(spark, data_dir, edition), configs)
+    names = F.array(*(F.lit(cfg.config_name) for cfg in configs))
+    return classes.groupBy("config", "prevalent_exposure").agg(F.count(F.lit(1)).alias("n_polygons")).select(
+        F.get(names, F.col("config")).alias("config_name"), "prevalent_exposure", "n_polygons")
+
+
+def interface_change_by_config(spark, data_dir, edition=DEFAULT_EDITION) -> DataFrame:
+    """Each housing polygon's exposure class under every accepted parameter set, side by side."""
+    configs = _accepted_configs(spark, data_dir)
+    if not configs:
+        return spark.createDataFrame(
+            [], "id_polygon bigint, classes array<struct<config_name:string,prevalent_exposure:int>>")
+    members, polygons = sweep.memberships(_obs(spark, data_dir, edition), configs), _polys(spark, data_dir, edition)
+    classes = sweep.exposure_classes(members, polygons, configs)
+    return _one(sweep.classes_side_by_side(members, polygons, classes, configs))
 
 
 def rejected_configs(spark, data_dir) -> DataFrame:
