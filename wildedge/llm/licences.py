@@ -48,6 +48,18 @@ def bigrams(plain: Column) -> Column:
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def telling_pattern(templates: list[list[str]], least: float) -> str:
+    """Pattern that the lower-case text of every passage like one of the templates matches.
+
+    A passage with a Dice coefficient of ``least`` has at least ``least / (2 - least)`` of
+    a template's bigrams, so it has one of any that outnumber the rest. The longest are
+    taken, as they are rare elsewhere.
+    """
+    parts = {part for parts in templates for part in
+             sorted(parts, key=len, reverse=True)[:int(len(parts) * (1 - least / (2 - least)) + 1e-9) + 1]}
+    return "|".join(part.replace("license", "licen[cs]e").replace(" ", r"[^\p{L}\p{N}]+") for part in sorted(parts))
+
+
 def find_licences(docs: DataFrame, *, templates: list[tuple[str, str]] | None = None,
                   least: float = 0.8) -> DataFrame:
     """Licences stated in ``docs`` (doc_id, text): doc_id, licence, dice and passage.
@@ -66,12 +78,15 @@ def find_licences(docs: DataFrame, *, templates: list[tuple[str, str]] | None =
     sizes = [len(parts) for _, parts in known]
     bound = least / (2 - least)
     any_part = F.array(*map(F.lit, sorted({part for _, parts in known for part in parts})))
+    telling = telling_pattern([parts for _, parts in known], least)
     text = F.col("text").cast("string")
+    docs = docs.where(F.lower(text).rlike(telling))
     # a normalised passage has as many spaces as bigrams, if none of those repeats
     passages = docs.select("doc_id", F.explode(F.split(text, PASSAGE_END)).alias("passage")).where(
-        F.length("passage") > 2 * min(sizes) * bound).withColumn("plain", normalised(F.col("passage")))
+        (F.length("passage") > 2 * min(sizes) * bound) & F.lower("passage").rlike(telling)).withColumn(
+        "plain", normalised(F.col("passage")))
     lines = docs.select("doc_id", F.explode(F.split(text, "\n")).alias("passage")).where(
-        F.col("passage").rlike(r"[.!?]\s+\S")).withColumn("plain", normalised(F.col("passage")))
+        F.col("passage").rlike(r"[.!?]\s+\S") & F.lower("passage").rlike(telling)).withColumn("plain", normalised(F.col("passage")))
     shared = passages.unionAll(lines).withColumn("parts", bigrams(F.col("plain"))).where(
         F.size("parts").between(min(sizes) * bound, max(sizes) / bound) & F.arrays_overlap("parts", any_part))
     size = F.size("parts")
