@@ -20,6 +20,9 @@ import numpy as np
 from wildedge.functions.wkb import Outline
 
 QUARTER_SEGMENTS = 2
+# Neighbouring edges tested together against the edges near their common box.
+RUN_EDGES = 128
+PAIRS_AT_ONCE = 2_000_000
 
 
 def _next(a: np.ndarray) -> np.ndarray:
@@ -105,16 +108,20 @@ def shape(outline: Outline, xs: np.ndarray | None = None, ys: np.ndarray | None
 
 def points_in_shape(px: np.ndarray, py: np.ndarray, s: Shape) -> np.ndarray:
     """Even-odd containment of points in a shape (holes excluded)."""
+    inside = np.zeros(len(px), dtype=bool)
     if s.is_empty or len(px) == 0:
-        return np.zeros(len(px), dtype=bool)
-    px = px[:, None]
-    py = py[:, None]
+        return inside
+    near = np.flatnonzero((px >= s.bbox[0]) & (px <= s.bbox[2]) & (py >= s.bbox[1]) & (py <= s.bbox[3]))
     ax, ay, bx, by = s.ax[None, :], s.ay[None, :], s.bx[None, :], s.by[None, :]
-    straddle = (ay > py) != (by > py)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        xcross = ax + (py - ay) * (bx - ax) / (by - ay)
-    hits = straddle & (px < xcross)
-    return (np.count_nonzero(hits, axis=1) % 2) == 1
+    step = max(1, PAIRS_AT_ONCE // len(s.ax))
+    for i in range(0, len(near), step):
+        at = near[i:i + step]
+        x, y = px[at, None], py[at, None]
+        straddle = (ay > y) != (by > y)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            xcross = ax + (y - ay) * (bx - ax) / (by - ay)
+        inside[at] = np.count_nonzero(straddle & (x < xcross), axis=1) % 2 == 1
+    return inside
 
 
 def _point_seg_d2(px, py, ax, ay, bx, by):
@@ -131,12 +138,17 @@ def segments_meet(p_ax, p_ay, p_bx, p_by, q_ax, q_ay, q_bx, q_by, eps: float) ->
     """True when any segment of P comes within ``eps`` of any segment of Q."""
     if len(p_ax) == 0 or len(q_ax) == 0:
         return False
-    step = max(1, 2_000_000 // max(1, len(q_ax)))
     e2 = eps * eps
-    for i in range(0, len(p_ax), step):
-        a1x, a1y = p_ax[i:i + step, None], p_ay[i:i + step, None]
-        a2x, a2y = p_bx[i:i + step, None], p_by[i:i + step, None]
-        b1x, b1y, b2x, b2y = q_ax[None, :], q_ay[None, :], q_bx[None, :], q_by[None, :]
+    q_left, q_right = np.minimum(q_ax, q_bx) - eps, np.maximum(q_ax, q_bx) + eps
+    q_low, q_high = np.minimum(q_ay, q_by) - eps, np.maximum(q_ay, q_by) + eps
+    for i in range(0, len(p_ax), RUN_EDGES):
+        run = slice(i, i + RUN_EDGES)
+        a1x, a1y, a2x, a2y = p_ax[run, None], p_ay[run, None], p_bx[run, None], p_by[run, None]
+        near = ((q_right >= min(a1x.min(), a2x.min())) & (q_left <= max(a1x.max(), a2x.max()))
+                & (q_high >= min(a1y.min(), a2y.min())) & (q_low <= max(a1y.max(), a2y.max())))
+        if not near.any():
+            continue
+        b1x, b1y, b2x, b2y = q_ax[None, near], q_ay[None, near], q_bx[None, near], q_by[None, near]
         d1 = (b2x - b1x) * (a1y - b1y) - (b2y - b1y) * (a1x - b1x)
         d2 = (b2x - b1x) * (a2y - b1y) - (b2y - b1y) * (a2x - b1x)
         d3 = (a2x - a1x) * (b1y - a1y) - (a2y - a1y) * (b1x - a1x)
@@ -173,6 +185,31 @@ def shapes_meet(a: Shape, b: Shape, eps: float) -> bool:
     return bool(np.any(points_in_shape(a.anchors_x, a.anchors_y, b)))
 
 
+def distance(a: Shape, b: Shape) -> float:
+    """Shortest distance between two shapes; 0 if they share a point."""
+    if shapes_meet(a, b, 0.0):
+        return 0.0
+    # going back and forth between nearest vertices gives an upper bound
+    x, y = a.ax[0], a.ay[0]
+    for other in (b, a, b, a):
+        far = np.hypot(other.ax - x, other.ay - y)
+        i = int(far.argmin())
+        x, y, best = other.ax[i], other.ay[i], float(far[i])
+    edges = np.flatnonzero(_near(a, b.bbox, best))
+    for i in range(0, len(edges), RUN_EDGES):
+        run = edges[i:i + RUN_EDGES]
+        ax, ay, bx, by = a.ax[run, None], a.ay[run, None], a.bx[run, None], a.by[run, None]
+        near = _near(b, (min(ax.min(), bx.min()), min(ay.min(), by.min()), max(ax.max(), bx.max()),
+                         max(ay.max(), by.max())), best)
+        if near.any():
+            cx, cy, dx, dy = b.ax[None, near], b.ay[None, near], b.bx[None, near], b.by[None, near]
+            # every vertex begins an edge, but its edge may lie outside the boxes, so both ends count
+            best = min(best, *(float(np.sqrt(d.min())) for d in (
+                _point_seg_d2(ax, ay, cx, cy, dx, dy), _point_seg_d2(bx, by, cx, cy, dx, dy),
+                _point_seg_d2(cx, cy, ax, ay, bx, by), _point_seg_d2(dx, dy, ax, ay, bx, by))))
+    return best
+
+
 @dataclass
 class Pieces:
     """Convex zone pieces, padded to a common vertex count by repeating the last."""

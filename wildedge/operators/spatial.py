@@ -220,6 +220,19 @@ def _exposure_kernel(distances: tuple[float, ...], srid: int):
     return run
 
 
+def with_outlines(cands: DataFrame, fuel: DataFrame, pop: DataFrame) -> DataFrame:
+    """Candidate pairs as rows of one fuel polygon and a list of housing, with all outlines."""
+    with_pop = cands.join(
+        pop.withColumnsRenamed({"id_polygon": "pop_polygon", "geom": "pop_geom"}),
+        ["edition", "pop_polygon"])
+    grouped = (with_pop.withColumn("bucket", _bucketed(with_pop, "pop_polygon"))
+               .groupBy("edition", "fuel_polygon", "bucket")
+               .agg(F.collect_list(F.struct("pop_polygon", "accum_pop_ha", "pop_geom")).alias("pops")))
+    return grouped.join(
+        fuel.withColumnsRenamed({"id_polygon": "fuel_polygon", "geom": "fuel_geom"}),
+        ["edition", "fuel_polygon"]).drop("bucket")
+
+
 def exposure_pairs(dense_fuel: DataFrame, residential_polys: DataFrame,
                    distances: tuple[float, float, float], srid: int = GEODETIC_SRID,
                    cell: float | None = None) -> DataFrame:
@@ -237,16 +250,7 @@ def exposure_pairs(dense_fuel: DataFrame, residential_polys: DataFrame,
     fb = grow_boxes(outline_boxes(fuel), dmax, srid).withColumnRenamed("id_polygon", "fuel_polygon")
     pb = outline_boxes(pop).withColumnRenamed("id_polygon", "pop_polygon")
     cands = grid_candidates(fb, pb, "fuel_polygon", "pop_polygon", cell)
-    with_pop = cands.join(
-        pop.withColumnsRenamed({"id_polygon": "pop_polygon", "geom": "pop_geom"}),
-        ["edition", "pop_polygon"])
-    grouped = (with_pop.withColumn("bucket", _bucketed(with_pop, "pop_polygon"))
-               .groupBy("edition", "fuel_polygon", "bucket")
-               .agg(F.collect_list(F.struct("pop_polygon", "accum_pop_ha", "pop_geom")).alias("pops")))
-    work = grouped.join(
-        fuel.withColumnsRenamed({"id_polygon": "fuel_polygon", "geom": "fuel_geom"}),
-        ["edition", "fuel_polygon"]).select(
-        "edition", "fuel_polygon", "accum_fuel_ha", "fuel_geom", "pops")
+    work = with_outlines(cands, fuel, pop)
     return work.mapInArrow(_exposure_kernel(tuple(float(d) for d in distances), srid), _PAIR_SCHEMA)
 
 

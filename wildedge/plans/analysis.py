@@ -100,14 +100,17 @@ class Analysis:
         return poly_ops.dense_fuel_polygons(self.fuel_polygons(), self.config)
 
     # interface ------------------------------------------------------------
-    def pairs(self) -> DataFrame:
-        """Exposure pairs of all three tiers, with a ``tier`` column."""
+    def pairs(self, housing: DataFrame | None = None) -> DataFrame:
+        """Exposure pairs of all three tiers, with a ``tier`` column.
+
+        ``housing`` limits them to some of the residential polygons.
+        """
         self.check_keys()
         if not self.config.fuel_cover_ids:
             dense = self.dense_fuel_polygons().where(F.lit(False))
         else:
             dense = self.dense_fuel_polygons()
-        return exposure_pairs(dense, self.residential_polygons(), self.config.distances,
+        return exposure_pairs(dense, self.residential_polygons() if housing is None else housing, self.config.distances,
                               self.srid, self.cell)
 
     def interface(self, pairs: DataFrame | None = None) -> DataFrame:

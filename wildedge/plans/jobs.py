@@ -21,7 +21,9 @@ from pyspark.sql import types as T
 
 from wildedge.functions import planar, wkb
 from wildedge.operators import cover, geography, interface as iface_ops
-from wildedge.operators import intermix as mix_ops, polygons as poly_ops, sweep
+from wildedge.operators import density, intermix as mix_ops, nearest, polygons as poly_ops, sweep
+from wildedge.operators.patches import patch_members, patch_summary
+from wildedge.operators.resolve import resolve_outlines
 from wildedge.operators.spatial import intersecting_pairs, outline_boxes
 from wildedge.operators.zones import zone_areas
 from wildedge.plans.analysis import (
@@ -29,6 +31,7 @@ from wildedge.plans.analysis import (
 from wildedge.sources.config import Config, load_config, read_config_table, validate_configs
 from wildedge.sources.tables import (
     read_observations, read_polygons, select_edition, table_path)
+from wildedge.storage import stored
 
 log = logging.getLogger("wildedge")
 
@@ -254,7 +257,9 @@ def aoi_lookup(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CON
     keys = ["edition", "id_polygon"]
     fuel_ids = a.dense_fuel_polygons().select(*keys).withColumn("is_fuel", F.lit(True))
     res_ids = a.residential_polygons().select(*keys).withColumn("is_residential", F.lit(True))
-    cls = a.interface().select(*keys, "prevalent_exposure")
+    inside = stored(inside, "polygons-in-box")
+    housing = a.residential_polygons().join(inside, keys, "left_semi")
+    cls = iface_ops.prevalent_exposure(iface_ops.exposure_profile(a.pairs(housing)))
     out = (inside.join(fuel_ids, keys, "left").join(res_ids, keys, "left").join(cls, keys, "left"))
     return out.select("id_polygon", F.coalesce("is_fuel", F.lit(False)).alias("is_fuel"),
                       F.coalesce("is_residential", F.lit(False)).alias("is_residential"),
@@ -377,6 +382,7 @@ def edition_exposure_change(spark, data_dir, config_name=DEFAULT_CONFIG) -> Data
     good = [e for e in present if e not in skipped]
     keys = ["edition", "id_polygon"]
     members = (probe.residential.select(*keys).distinct()
+               .where(F.col("edition").isin(*ALL_EDITIONS))
                .join(probe.polygons.select(*keys), keys, "left_semi"))
     if good:
         a = _analysis(spark, data_dir, good, config_name)
@@ -454,6 +460,43 @@ def late_delivery_impact(spark, data_dir, edition=DEFAULT_EDITION, config_name=D
     return _one(iface_ops.changed_classes(before.pairs(), a.pairs()))
 
 
+def fuel_patches(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG,
+                 members_table: str | None = None) -> DataFrame:
+    """Patches of dense fuel that fire can cross, with the housing each exposes.
+
+    Every dense fuel polygon is written with its patch to ``members_table``, by
+    default a new folder under the shared checkpoint folder.
+    """
+    a = _analysis(spark, data_dir, edition, config_name)
+    a.check_keys()
+    members = stored(patch_members(a.dense_fuel_polygons(), a.config.distances[0]), "patch-members", members_table)
+    return _one(patch_summary(members, a.pairs()))
+
+
+def exposure_grid(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG, cell: float = 0.01) -> DataFrame:
+    """Hectares of housing and of exposed housing per grid cell of ``cell`` degrees."""
+    a = _analysis(spark, data_dir, edition, config_name)
+    return _one(density.exposure_grid(a.residential_polygons(), a.pairs(), cell))
+
+
+def nearest_fuel(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG) -> DataFrame:
+    """How far each housing polygon lies from the nearest dense fuel polygon."""
+    a = _analysis(spark, data_dir, edition, config_name)
+    a.check_keys()
+    return _one(nearest.nearest_fuel(a.dense_fuel_polygons(), a.residential_polygons()))
+
+
+def resolved_outlines(spark, data_dir, others_table: str | None = None) -> DataFrame:
+    """One outline per polygon and edition, chosen among repeated and conflicting deliveries.
+
+    The outline rows not chosen are written to ``others_table``, by default a new
+    folder under the shared checkpoint folder.
+    """
+    chosen, others = resolve_outlines(_polys(spark, data_dir, None, with_loaded_at=True))
+    stored(others, "outlines-not-chosen", others_table)
+    return chosen
+
+
 def _accepted_configs(spark, data_dir) -> list[Config]:
     """The valid parameter sets in name order; the others are logged."""
     accepted, rejected = validate_configs(spark, table_path(data_dir, CONFIGS))
@@ -516,14 +559,44 @@ def materialized_lookup(spark, data_dir, edition=DEFAULT_EDITION, config_name=DE
                         column: str = "exposed_ha", lo: float = 1.0, hi: float = 5.0,
                         target: str | None = None) -> DataFrame:
     """Range lookup on the stored interface table; builds the products only if none are stored."""
-    from wildedge.plans import store
     from wildedge.plans.materialize import lookup
+    return lookup(spark, _stored_products(spark, data_dir, edition, config_name, target), column, lo, hi)
+
+
+def _stored_products(spark, data_dir, edition, config_name, target) -> str:
+    """Where the products are stored; builds them only if none are."""
+    from wildedge.plans import store
     target = target or default_target(spark, data_dir, "products", edition, config_name)
     try:
         store.latest_commit(spark, target)
     except store.NoStoredRun:
         wui_materialize(spark, data_dir, edition, config_name, target)
-    return lookup(spark, target, column, lo, hi)
+    return target
+
+
+#: One lookup on every column that can be asked for: column, lowest and highest value.
+SAMPLE_REQUESTS = (
+    ("id_polygon", 4398046511104, 4398583382015), ("isoperimetric_quotient", 0.5, 0.7), ("exposed_ha", 1, 5),
+    ("exposure1_cardinality", 2, 4), ("exposure2_cardinality", 2, 4), ("exposure3_cardinality", 2, 4),
+    ("exposure1_fuel_ha", 1, 5), ("exposure2_fuel_ha", 1, 5), ("exposure3_fuel_ha", 1, 5))
+
+
+def interface_lookup_batch(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG,
+                           requests: Sequence[tuple[str, float, float]] = SAMPLE_REQUESTS,
+                           target: str | None = None) -> DataFrame:
+    """Many range lookups on the stored interface table, answered in one scan."""
+    from wildedge.plans.materialize import lookup_batch
+    return lookup_batch(spark, _stored_products(spark, data_dir, edition, config_name, target), requests)
+
+
+def stored_pair_lookup(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG,
+                       end: str = "pop_polygon", ids: Sequence[int] | None = None,
+                       target: str | None = None) -> DataFrame:
+    """Stored exposure pairs of given polygons; by default of housing with 1 to 5 exposed hectares."""
+    from wildedge.plans.materialize import lookup, lookup_pairs
+    target = _stored_products(spark, data_dir, edition, config_name, target)
+    wanted = lookup(spark, target) if ids is None else spark.createDataFrame([(i,) for i in ids], "id_polygon bigint")
+    return lookup_pairs(spark, target, end, wanted)
 
 
 def wui_map_export(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG,

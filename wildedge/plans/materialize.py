@@ -16,6 +16,7 @@ statistics skip files in range lookups.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -188,6 +189,42 @@ def lookup(spark: SparkSession, target: str, column: str = "exposed_ha",
     return iface.where(F.col(column).between(F.lit(lo), F.lit(hi))).select(*iface_ops.INTERFACE_COLUMNS)
 
 
+#: Columns of the interface table that batches of lookups may ask for.
+LOOKUP_COLUMNS = ("id_polygon", "isoperimetric_quotient", "exposed_ha",
+                  *(f"exposure{t}_{what}" for what in ("cardinality", "fuel_ha") for t in iface_ops.TIERS))
+
+
+def lookup_batch(spark: SparkSession, target: str, requests: Sequence[tuple[str, float, float]]) -> DataFrame:
+    """Stored interface rows that answer each request (column, lowest and highest value).
+
+    One scan answers all requests. ``request`` is the position from 1.
+    """
+    unknown = {column for column, _, _ in requests} - set(LOOKUP_COLUMNS)
+    if unknown:
+        raise ValueError(f"no lookups on {', '.join(sorted(unknown))}")
+    iface = store.read_product(spark, target, "interface")
+    wanted, answers = F.lit(False), []
+    for i, (column, lo, hi) in enumerate(requests, start=1):
+        fits = F.col(column).between(F.lit(lo), F.lit(hi))
+        wanted = wanted | fits
+        answers.append(F.when(fits, F.struct(F.lit(i).alias("request"), F.lit(column).alias("column_name"))))
+    answers.append(F.lit(None).cast("struct<request:int,column_name:string>"))
+    return iface.where(wanted).select(
+        "id_polygon", "prevalent_exposure", F.inline(F.array_compact(F.array(*answers)))).select(
+        "request", "column_name", "id_polygon", "prevalent_exposure")
+
+
+def lookup_pairs(spark: SparkSession, target: str, end: str, ids: DataFrame) -> DataFrame:
+    """Stored exposure pairs of all tiers whose ``end`` is among the ``id_polygon`` of ``ids``."""
+    if end not in ("fuel_polygon", "pop_polygon"):
+        raise ValueError(f"pairs have no end {end!r}")
+    record = store.latest_commit(spark, target)
+    tiers = [store.read_product(spark, target, f"interface{t}", record).select(
+        F.lit(t).alias("tier"), "fuel_polygon", "pop_polygon", "accum_fuel_ha", "accum_pop_ha") for t in iface_ops.TIERS]
+    pairs = tiers[0].unionAll(tiers[1]).unionAll(tiers[2])
+    return pairs.join(ids.select(F.col("id_polygon").alias(end)), end, "left_semi").select(*tiers[0].columns)
+
+
 def export_map_layers(a: Analysis, target: str) -> DataFrame:
     """Write intermix and interface polygons as map layers, one folder per layer and edition.
 
