@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildedge.llm.storage import new_folder, stored
+from wildedge.storage import new_folder, stored
 
 END = "\r\n\r\n"
 CHUNK = 1 << 20
