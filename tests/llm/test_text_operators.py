@@ -10,33 +10,30 @@ from hypothesis import strategies as st
 from wildedge.llm import language, licences, quality, wordpiece
 
 
-def greedy_pieces(word, first, later):
-    """Longest match first, piece by piece; 0 if the pieces cannot cover the word."""
-    count, at = 0, 0
+def greedy_pieces(word, known):
+    """Longest match first, piece by piece; bytes where no piece matches."""
+    word, count, at, spelt = "▁" + word, 0, 0, False
     while at < len(word):
-        known = later if at else first
         end = next((e for e in range(len(word), at, -1) if word[at:e] in known), None)
-        if end is None:
-            return 0
-        count, at = count + 1, end
-    return count
+        count += 1 if end else len(word[at].encode())
+        spelt |= end is None
+        at = end or at + 1
+    return count, spelt
 
 
-pieces = st.sets(st.text("abc", min_size=1, max_size=5), max_size=12)
-
-
-@settings(max_examples=300, deadline=None)
-@given(pieces, pieces, st.text("abcd", min_size=1, max_size=14))
-def test_piece_counts_equal_longest_match(first, later, word):
-    assert wordpiece.PieceCounter(first, later)[word] == greedy_pieces(word, first, later)
+@settings(max_examples=600, deadline=None)
+@given(st.sets(st.from_regex("▁?[abñ]{0,5}", fullmatch=True), max_size=24), st.text("abñd☃", min_size=1, max_size=14))
+def test_piece_counts_equal_longest_match(pieces, word):
+    assert wordpiece.PieceCounter(pieces)[word] == greedy_pieces(word, pieces - {""})
 
 
 def test_token_counts_of_odd_texts(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = spark.createDataFrame([(1, None), (2, ""), (3, " the  the\n"), (4, "the ☃"), (4, "the")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, " the  the\n"), (4, "the ☃"), (4, "the"), (5, "2024"), (6, "ñción"), (7, "\U0001f9ff")],
+                                 "doc_id long, text string")
     got = sorted(tuple(r) for r in wordpiece.count_tokens(docs, file).collect())
     assert got[:3] == [(1, 0, 0, 0), (2, 0, 0, 0), (3, 2, 2, 0)]
-    assert [r[1:] for r in got[3:]] == [(1, 1, 0), (2, 2, 1)]
+    assert [r[1:] for r in got[3:]] == [(1, 1, 0), (2, 3, 0), (1, 5, 0), (1, 3, 0), (1, 5, 1)]
 
 
 WORDS = {"xa": "lora mipa tola rima pola", "xb": "grunz krutz strand wurz", "xc": "oueaux eauxie quelou"}

@@ -4,7 +4,7 @@ Greedy longest-match-first segmentation as an automaton: a trie of the vocabular
 whose nodes have failure links. A link leads to the node for what remains of the
 matched text once its longest pieces are taken off, and carries the number of those
 pieces. Each character moves on through the trie or follows links, so a word takes
-time in proportion to its length.
+time in proportion to its length. A character that no piece covers is spelt in bytes.
 """
 
 from __future__ import annotations
@@ -18,66 +18,72 @@ from pyspark.sql import functions as F
 
 CACHED_WORDS = 200_000
 WORD_START = "▁"
+SPELT = 1 << 40  # above any number of tokens
 COUNTS = "n_words long, n_tokens long, n_unknown long"
 
 
 class PieceCounter(dict):
-    """Maps a word to its number of pieces; 0 for words that pieces cannot cover.
+    """Maps a word to its number of tokens and whether some of its characters are spelt.
 
-    ``first`` are the pieces that start a word, ``later`` those that go on with it.
-    Counts of recent words are kept, as words repeat.
+    Words are matched with their word mark in front, so ``pieces`` that start a word have
+    it too. A spelt character takes one token for each of its UTF-8 bytes, or a single
+    one if the vocabulary has no ``byte_pieces``. Counts of recent words are kept, as
+    words repeat.
     """
 
-    def __init__(self, first: Iterable[str], later: Iterable[str]):
-        self.go: list[dict[str, int]] = [{}, {}]  # node 0 starts a word, node 1 goes on with it
-        piece_end = [False, False]
-        for root, pieces in ((0, first), (1, later)):
-            for piece in pieces:
-                node = root
-                for char in piece:
-                    if char not in self.go[node]:
-                        self.go[node][char] = len(self.go)
-                        self.go.append({})
-                        piece_end.append(False)
-                    node = self.go[node][char]
-                piece_end[node] = node > 1
-        self.link: list[int] = [-1] * len(self.go)
-        self.taken = [0] * len(self.go)
-        level = [0, 1]
+    def __init__(self, pieces: Iterable[str], *, byte_pieces: bool = True):
+        self.byte_pieces = byte_pieces
+        cost = dict.fromkeys(filter(None, pieces), 1)
+        cost |= {char: self.spelt(char) for char in set("".join(cost)) - set(cost)}
+        self.go: list[dict[str, int]] = [{}]
+        ends = [0]
+        for piece, tokens in cost.items():
+            node = 0
+            for char in piece:
+                if char not in self.go[node]:
+                    self.go[node][char] = len(self.go)
+                    self.go.append({})
+                    ends.append(0)
+                node = self.go[node][char]
+            ends[node] = tokens
+        self.link = [0] * len(self.go)
+        self.taken = ends
+        level = [0]
         while level:
             below = []
             for node in level:
                 for char, child in self.go[node].items():
                     below.append(child)
-                    if piece_end[child]:
-                        self.link[child], self.taken[child] = 1, 1
+                    if ends[child]:
                         continue
                     back, taken = self.link[node], self.taken[node]
-                    while back >= 0 and char not in self.go[back]:
+                    while char not in self.go[back]:  # ends at the root, which knows every character of a piece
                         taken += self.taken[back]
                         back = self.link[back]
-                    if back >= 0:
-                        self.link[child], self.taken[child] = self.go[back][char], taken
+                    self.link[child], self.taken[child] = self.go[back][char], taken
             level = below
 
-    def count(self, word: str) -> int:
+    def spelt(self, char: str) -> int:
+        """Tokens of a character without a piece, marked as such by ``SPELT``."""
+        return SPELT + (len(char.encode()) if self.byte_pieces else 1)
+
+    def count(self, word: str) -> tuple[int, bool]:
         go, link, taken = self.go, self.link, self.taken
         node = total = 0
-        for char in word:
-            while char not in go[node]:
+        for char in WORD_START + word:
+            while node and char not in go[node]:
                 total += taken[node]
                 node = link[node]
-                if node < 0:
-                    return 0
-            node = go[node][char]
-        while node != 1:
+            if char in go[node]:
+                node = go[node][char]
+            else:
+                total += self.spelt(char)
+        while node:
             total += taken[node]
             node = link[node]
-            if node < 0:
-                return 0
-        return total
+        return total % SPELT, total >= SPELT
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str) -> tuple[int, bool]:
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = found = self.count(word)
@@ -86,21 +92,22 @@ class PieceCounter(dict):
 
 @lru_cache(maxsize=2)
 def piece_counter(model_file: str) -> PieceCounter:
-    """Counter for the pieces of a SentencePiece model; its word marks tell which start a word."""
+    """Counter for the pieces of a SentencePiece model."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
-    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
-              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    return PieceCounter((p[1:] for p in pieces if p.startswith(WORD_START) and p != WORD_START),
-                        (p for p in pieces if not p.startswith(WORD_START)))
+    ids = range(model.get_piece_size())
+    return PieceCounter((model.id_to_piece(i) for i in ids if not (
+        model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))),
+        byte_pieces=any(map(model.is_byte, ids)))
 
 
 def token_counts(text: Column, model_file: str) -> Column:
     """Struct of n_words, n_tokens and n_unknown for each text.
 
-    Words are what white space divides. A word that the pieces cannot cover counts
-    as one token and as unknown. Null and empty texts have none of either.
+    Words are what white space divides. Characters that no piece covers are counted by
+    their bytes, and a word that has any is unknown. Null and empty texts have none of
+    either.
     """
 
     @F.pandas_udf(COUNTS)
@@ -109,8 +116,7 @@ def token_counts(text: Column, model_file: str) -> Column:
         rows = []
         for text in texts:
             found = [pieces[word] for word in text.split()] if text else []
-            unknown = found.count(0)
-            rows.append((len(found), sum(found) + unknown, unknown))
+            rows.append((len(found), sum(tokens for tokens, _ in found), sum(unknown for _, unknown in found)))
         return pd.DataFrame(rows, columns=["n_words", "n_tokens", "n_unknown"])
 
     return count(text)
