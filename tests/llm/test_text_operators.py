@@ -1,13 +1,14 @@
 """Word pieces, languages, quality rules and licences on small texts made up for the tests."""
 
 import os
+import textwrap
 from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wildedge.llm import language, licences, quality, wordpiece
+from wildedge.llm import language, licence_texts, licences, quality, wordpiece
 
 
 def greedy_pieces(word, known):
@@ -94,3 +95,13 @@ def test_licences_by_dice_coefficient(spark):
     assert got == {(1, "MIT"): 1.0, (2, "all-rights-reserved"): 1.0, (3, "Apache-2.0"): 1.0, (3, "all-rights-reserved"): 1.0,
                    (7, "GPL-3.0"): pytest.approx(22 / 23)}
     assert licences.find_licences(docs, templates=[]).count() == 0
+
+
+def test_licences_over_several_lines(spark):
+    whole = {name: text for name, text in licence_texts.TEXTS if name in ("MIT", "BSD-2-Clause", "BSD-3-Clause")}
+    names = sorted(whole)
+    rows = [(i, "Some title\n\n" + textwrap.fill(whole[name], 60) + "\n\nThe end of it.") for i, name in enumerate(names)]
+    rows += [(10, "Read this.\nThis work is licensed under the GNU\nGeneral Public License, version 3.\nThank you."),
+             (None, "Released under\nthe MIT License."), (11, "\n".join(f"line {i} of the text" for i in range(300)))]
+    got = {(r["doc_id"], r["licence"]): r["dice"] for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {**{(i, name): 1.0 for i, name in enumerate(names)}, (10, "GPL-3.0"): 1.0, (None, "MIT"): 1.0}

@@ -1,15 +1,19 @@
-"""Licence statements in documents, found with Spark's own functions only.
+"""Licence statements and texts in documents, found with Spark's own functions only.
 
-Lines and sentences of a document are compared with licence templates by the Dice
-coefficient of their word bigrams. Two texts can only reach a coefficient ``t`` if the
-smaller has at least ``t / (2 - t)`` as many bigrams as the larger, so most passages
-are passed over by their length alone.
+Runs of consecutive lines and sentences of a document are compared with licence
+templates by the Dice coefficient of their word bigrams. Two texts can only reach a
+coefficient ``t`` if the smaller has at least ``t / (2 - t)`` as many bigrams as the
+larger, and shares as many of each, so most runs are passed over without a comparison.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from wildedge.llm.licence_texts import TEXTS
+from wildedge.storage import stored
 
 #: Common licence statements by SPDX identifier, or by a plain name where there is none.
 TEMPLATES = [
@@ -31,6 +35,7 @@ TEMPLATES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("all-rights-reserved", "All rights reserved."),
+    *TEXTS,
 ]
 PASSAGE_END = r"\n|(?<=[.!?])\s+"
 
@@ -57,44 +62,85 @@ def telling_pattern(templates: list[list[str]], least: float) -> str:
     """
     parts = {part for parts in templates for part in
              sorted(parts, key=len, reverse=True)[:int(len(parts) * (1 - least / (2 - least)) + 1e-9) + 1]}
-    return "|".join(part.replace("license", "licen[cs]e").replace(" ", r"[^\p{L}\p{N}]+") for part in sorted(parts))
+    tree: dict[str, dict[str, list[str]]] = {}
+    for first, second in sorted(part.split(" ") for part in parts):
+        tree.setdefault(first[0], {}).setdefault(first[1:], []).append(second)
+    starts = (letter + "(?:" + "|".join(rest + r"[^\p{L}\p{N}]+(?:" + "|".join(seconds) + ")" for rest, seconds in words.items()) + ")"
+              for letter, words in tree.items())
+    return (r"(?<![\p{L}\p{N}])(?:" + "|".join(starts) + ")").replace("icense", "icen[cs]e")
+
+
+def size_classes(known: list[tuple[str, list[str], int]], bound: float) -> list[list[tuple[str, list[str], int]]]:
+    """Templates in classes so far apart in size that no passage can be like templates of two."""
+    classes: list[list[tuple[str, list[str], int]]] = []
+    for template in sorted(known, key=lambda t: len(t[1])):
+        if not classes or len(template[1]) * bound**2 > len(classes[-1][-1][1]):
+            classes.append([])
+        classes[-1].append(template)
+    return classes
+
+
+def like_templates(units: DataFrame, known: list[tuple[str, list[str], int]], least: float) -> DataFrame:
+    """Runs of ``units`` that are like a template: text_id, doc_id, and the match.
+
+    A run starts at any line or sentence and goes on for as many words as a passage like
+    the longest template can have.
+    """
+    bound = least / (2 - least)
+    longest = int(max(words for *_, words in known) / bound) + 1
+    ahead = Window.partitionBy("text_id").orderBy("before").rangeBetween(0, longest)
+    runs = units.select("text_id", "doc_id", "at", F.collect_list(F.struct("before", "raw", "plain")).over(ahead).alias("run"))
+    runs = runs.withColumn("run", F.array_sort("run")).withColumn("plain", F.array_join("run.plain", " ")).where(
+        F.col("plain").rlike(telling_pattern([parts for _, parts, _ in known], least))).withColumn("parts", bigrams(F.col("plain")))
+    literals = [F.array(*map(F.lit, parts)) for _, parts, _ in known]
+    enough = F.lit(False)
+    for (_, parts, _), literal in zip(known, literals, strict=True):
+        enough = enough | (F.size(F.array_intersect("parts", literal)) >= len(parts) * bound - 1e-9)
+    passages = runs.where(enough).select("text_id", "doc_id", "at", "run", F.explode(F.sequence(F.lit(1), F.size("run"))).alias("n")).select(
+        "text_id", "doc_id", "at", (F.col("at") + F.col("n") - 1).alias("until"), F.slice("run", 1, F.col("n")).alias("run")).select(
+        "text_id", "doc_id", "at", "until", F.array_join("run.raw", " ").alias("passage"),
+        bigrams(F.array_join("run.plain", " ")).alias("parts"))
+    size = F.size("parts")
+    scores = [F.when(size.between(len(parts) * bound - 1e-9, len(parts) / bound + 1e-9),
+                     2 * F.size(F.array_intersect("parts", literal)) / (size + len(parts))).otherwise(0.0)
+              for (_, parts, _), literal in zip(known, literals, strict=True)]
+    best = F.array_max(F.array(*(F.struct(score.alias("dice"), F.lit(-i).alias("order"), F.lit(name).alias("licence"))
+                                 for i, (score, (name, *_)) in enumerate(zip(scores, known, strict=True)))))
+    return passages.withColumn("best", best).where(F.col("best.dice") >= least).select(
+        "text_id", "doc_id", F.struct((-F.col("best.dice")).alias("less"), "at", "until", "best.licence", "passage").alias("match"))
 
 
 def find_licences(docs: DataFrame, *, templates: list[tuple[str, str]] | None = None,
                   least: float = 0.8) -> DataFrame:
     """Licences stated in ``docs`` (doc_id, text): doc_id, licence, dice and passage.
 
-    One row for each document and licence that one of its lines or sentences matches
+    One row for each document and licence that a run of its lines or sentences matches
     with a Dice coefficient of ``least`` or more, with the best match. A passage counts
-    for the template it is most like. Documents without a statement, or without a text,
-    have no row.
+    for the template it is most like, and not at all if it overlaps a better match.
+    Documents without a statement, or without a text, have no row.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(TEMPLATES if templates is None else templates, "licence string, template string")
-    known = known.select("licence", bigrams(normalised(F.col("template"))).alias("parts")).where(F.size("parts") > 0)
-    known = [(r["licence"], r["parts"]) for r in known.collect()]
+    plain = normalised(F.col("template"))
+    known = known.select("licence", bigrams(plain).alias("parts"), F.size(F.split(plain, " ")).alias("words")).where(F.size("parts") > 0)
+    known = [tuple(r) for r in known.collect()]
     if not known:
         return docs.select("doc_id", F.lit("").alias("licence"), F.lit(0.0).alias("dice"), F.lit("").alias("passage")).where("false")
-    sizes = [len(parts) for _, parts in known]
-    bound = least / (2 - least)
-    any_part = F.array(*map(F.lit, sorted({part for _, parts in known for part in parts})))
-    telling = telling_pattern([parts for _, parts in known], least)
     text = F.col("text").cast("string")
-    docs = docs.where(F.lower(text).rlike(telling))
-    # a normalised passage has as many spaces as bigrams, if none of those repeats
-    passages = docs.select("doc_id", F.explode(F.split(text, PASSAGE_END)).alias("passage")).where(
-        (F.length("passage") > 2 * min(sizes) * bound) & F.lower("passage").rlike(telling)).withColumn(
-        "plain", normalised(F.col("passage")))
-    lines = docs.select("doc_id", F.explode(F.split(text, "\n")).alias("passage")).where(
-        F.col("passage").rlike(r"[.!?]\s+\S") & F.lower("passage").rlike(telling)).withColumn("plain", normalised(F.col("passage")))
-    shared = passages.unionAll(lines).withColumn("parts", bigrams(F.col("plain"))).where(
-        F.size("parts").between(min(sizes) * bound, max(sizes) / bound) & F.arrays_overlap("parts", any_part))
-    size = F.size("parts")
-    scores = [F.when(size.between(n * bound, n / bound),
-                     2 * F.size(F.array_intersect("parts", F.array(*map(F.lit, parts)))) / (size + n)).otherwise(0.0)
-              for n, (_, parts) in zip(sizes, known, strict=True)]
-    best = F.array_max(F.array(*(F.struct(score.alias("dice"), F.lit(-i).alias("order"), F.lit(name).alias("licence"))
-                                 for i, (score, (name, _)) in enumerate(zip(scores, known, strict=True)))))
-    return shared.withColumn("best", best).where(F.col("best.dice") >= least).groupBy(
-        "doc_id", F.col("best.licence").alias("licence")).agg(
-        F.max(F.struct("best.dice", "passage")).alias("m")).select("doc_id", "licence", "m.dice", "m.passage")
+    telling = docs.where(F.lower(text).rlike(telling_pattern([parts for _, parts, _ in known], least)))
+    texts = stored(telling.select(F.monotonically_increasing_id().alias("text_id"), "doc_id", text.alias("text")), "telling")
+    units = texts.select("text_id", "doc_id", F.posexplode(F.split("text", PASSAGE_END)).alias("at", "raw")).withColumn(
+        "plain", normalised(F.col("raw"))).where("plain <> ''")
+    so_far = Window.partitionBy("text_id").orderBy("at")
+    words = F.size(F.split("plain", " "))
+    units = stored(units.select("text_id", "doc_id", "raw", "plain", F.row_number().over(so_far).alias("at"),
+                                (F.sum(words).over(so_far) - words).alias("before")), "lines")
+    found = None
+    for similar in size_classes(known, least / (2 - least)):
+        matches = like_templates(units, similar, least)
+        found = matches if found is None else found.unionAll(matches)
+    ordered = found.groupBy("text_id", "doc_id").agg(F.array_sort(F.collect_list("match")).alias("matches"))
+    apart = F.aggregate("matches", F.slice("matches", 1, 0), lambda kept, m: F.when(
+        F.exists(kept, lambda k: (k["at"] <= m["until"]) & (m["at"] <= k["until"])), kept).otherwise(F.concat(kept, F.array(m))))
+    return ordered.select("doc_id", F.explode(apart).alias("m")).groupBy("doc_id", F.col("m.licence").alias("licence")).agg(
+        F.max(F.struct((-F.col("m.less")).alias("dice"), "m.passage")).alias("m")).select("doc_id", "licence", "m.dice", "m.passage")
