@@ -143,6 +143,19 @@ def test_messages_thread_by_quotes(spark):
     assert got[3]["text"] == "Bye"
 
 
+def parents(spark, rows):
+    found = quotes.thread(spark.createDataFrame([(i, "user", text) for i, text in rows], "message_id long, role string, text string"))
+    return {r["message_id"]: r["parent_id"] for r in found.collect()}
+
+
+def test_deep_quotes_tell_repeated_exchanges_apart(spark):
+    rows = []
+    for start, topic in ((10, "Lunch?"), (20, "Dinner?"), (30, "Tea?")):  # invented turns
+        turns = [topic, "yes", "thanks", "bye", "see you"]
+        rows += [(start + n, "\n".join("> " * (n - i) + turns[i] for i in range(n + 1))) for n in range(5)]
+    assert parents(spark, rows) == {i: i - 1 if i % 10 else None for i, _ in rows}
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 500), max_size=30))
 def test_plan_places_every_piece(histogram):

@@ -1,9 +1,9 @@
 """Conversations from messages that quote one another, with Spark's own functions only.
 
 A reply holds what it answers as quoted lines, each nested one level deeper than in
-the message it comes from. The words of each quoted passage are hashed and looked up
-among the messages' own words, which gives every reply its parent; following parents
-up to their start gives conversations, without the quotes.
+the message it comes from. The words of each level are hashed and looked up among the
+messages' own words and quotes, the longest common history first. This gives every reply
+its parent; following parents up to their start gives conversations, without the quotes.
 """
 
 from __future__ import annotations
@@ -15,15 +15,21 @@ from wildedge.storage import stored
 
 MARKS = r"^((?:[ \t]*>)*)[ \t]?"
 INTRODUCES = r"^.{0,200}\b(wrote|writes|schrieb|écrit|escribió)\s*:\s*$"
-MOST_LEVELS = 3
 
 
-def at_level(text: Column, level: int) -> Column:
-    """The lines of a text that have this many quote marks, without them."""
-    lines = F.filter(F.split(text, r"\r?\n"), lambda line: F.length(
-        F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"[^>]", "")) == level)
-    lines = F.transform(lines, lambda line: F.regexp_replace(line, MARKS, ""))
-    return F.array_join(F.filter(lines, lambda line: ~line.rlike(INTRODUCES)), "\n")
+def levels(text: Column) -> Column:
+    """What a text says at each number of quote marks that it has: depth and text, without the marks."""
+    lines = F.transform(F.split(text, r"\r?\n"), lambda line: F.struct(
+        F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"[^>]", "")).alias("depth"),
+        F.regexp_replace(line, MARKS, "").alias("line")))
+    lines = F.filter(lines, lambda x: ~x["line"].rlike(INTRODUCES))
+    return F.transform(F.array_sort(F.array_distinct(lines["depth"])), lambda depth: F.struct(
+        depth.alias("depth"), F.array_join(F.filter(lines, lambda x: x["depth"] == depth)["line"], "\n").alias("text")))
+
+
+def at_level(said: Column, depth: int) -> Column:
+    """The text at one depth of ``levels``; empty if it has none."""
+    return F.array_join(F.filter(said, lambda x: x["depth"] == depth)["text"], "")
 
 
 def fingerprint(text: Column) -> Column:
@@ -32,6 +38,26 @@ def fingerprint(text: Column) -> Column:
     return F.when(plain != "", F.unhex(F.md5(plain)))
 
 
+def histories(said: Column, depth: int) -> Column:
+    """Hashes of what ``levels`` say from ``depth`` on: of one level, of two, and so on to their end."""
+    below = F.filter(said, lambda x: (x["depth"] >= depth) & fingerprint(x["text"]).isNotNull())
+    marks = F.transform(below, lambda x: F.concat_ws(" ", x["depth"] - depth, F.hex(fingerprint(x["text"]))))
+    chain = F.aggregate(F.concat(marks, F.array(F.lit("end"))), F.array(F.lit("")), lambda done, mark: F.concat(
+        done, F.array(F.md5(F.concat(F.element_at(done, -1), mark)))))
+    return F.slice(chain, 2, F.size(chain) - 1)
+
+
+def by_history(own: DataFrame) -> DataFrame:
+    """Parents that say, and quote in turn, what replies quote: message_id, parent_id."""
+    known = own.where(fingerprint(F.col("text")).isNotNull()).select(
+        "message_id", F.explode(histories(F.col("said"), 0)).alias("history"))
+    known = known.groupBy("history").agg(F.min("message_id").alias("parent_id"))
+    replies = own.where(fingerprint(F.col("quoted")).isNotNull()).select(
+        "message_id", F.posexplode(histories(F.col("said"), 1)).alias("length", "history"))
+    return replies.join(known, "history").where("parent_id <> message_id").groupBy("message_id").agg(
+        F.max_by("parent_id", "length").alias("parent_id"))
+
+
 def thread(messages: DataFrame) -> DataFrame:
     """Order messages into conversations by what they quote.
 
@@ -39,24 +65,18 @@ def thread(messages: DataFrame) -> DataFrame:
     conversation_id (the message_id that starts it), depth (replies from there),
     message_id, parent_id (null at the start), role and text without quotes.
 
-    A reply's parent has the quoted words as its own; if several have, one that quotes
-    what the reply quotes a level deeper, and then the smallest message_id. A message
+    A reply's parent has the quoted words as its own; if several have, the one that
+    shares most levels of quotes below them, and then the smallest message_id. A message
     whose quotes match none starts a conversation, as do messages that quote each
     other in a circle: the smallest of them is its start. Null texts quote nothing.
     Messages that repeat a message_id are one message, of which one row is kept.
     """
-    text = F.col("text").cast("string")
-    own = stored(messages.select(
-        F.col("message_id").cast("long"), F.col("role").cast("string"), at_level(text, 0).alias("text"),
-        *(fingerprint(at_level(text, level)).alias(f"q{level}") for level in range(MOST_LEVELS))).groupBy(
-        "message_id").agg(F.min(F.struct("role", "text", "q0", "q1", "q2")).alias("m")).select("message_id", "m.*"), "messages")
-    exact = own.where("q0 is not null").groupBy("q0", F.coalesce("q1", F.lit(b"")).alias("q1")).agg(
-        F.min("message_id").alias("near"))
-    alike = exact.groupBy("q0").agg(F.min("near").alias("far"))
-    replies = own.where("q1 is not null").select("message_id", F.col("q1").alias("q0"), F.coalesce("q2", F.lit(b"")).alias("q1"))
-    parents = replies.join(exact, ["q0", "q1"], "left").join(alike, "q0", "left").select(
-        "message_id", F.coalesce("near", "far").alias("parent_id")).where("parent_id <> message_id")
-    placed = roots(stored(parents, "parents"))
+    one = messages.select(F.col("message_id").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")).groupBy(
+        "message_id").agg(F.min(F.struct("role", "text")).alias("m")).select("message_id", "m.role", levels(F.col("m.text")).alias("said"))
+    own = stored(one.select("message_id", "role", at_level(F.col("said"), 0).alias("text"),
+                            at_level(F.col("said"), 1).alias("quoted"), "said"), "messages")
+    whole = stored(by_history(own), "whole")
+    placed = roots(whole)
     return own.join(placed, "message_id", "left").select(
         F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         "message_id", "parent_id", "role", "text")
