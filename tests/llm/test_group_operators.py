@@ -148,6 +148,15 @@ def parents(spark, rows):
     return {r["message_id"]: r["parent_id"] for r in found.collect()}
 
 
+def test_partial_quotes_find_their_message(spark):
+    rows = [(1, "First point.\n\nSecond point\nover two lines.\n\nThanks"), (2, "Another matter.\n\nThanks"),  # invented turns
+            (3, "> Second point over\n> two lines.\n\nAgreed"), (4, "> Another matter.\n> \n> Thanks\n> [...]\nSure"),
+            (5, "> First point.\n> over two lines.\n> Another matter.\nBoth")]
+    rows += [(i, f"Note {i}\nThanks") for i in range(10, 40)] + [(50, "> Note 33\n> Thanks\n> (cut)\nOk")]
+    got = parents(spark, rows)
+    assert {i: got[i] for i in (1, 2, 3, 4, 5, 50)} == {1: None, 2: None, 3: 1, 4: 2, 5: 1, 50: 33}
+
+
 def test_deep_quotes_tell_repeated_exchanges_apart(spark):
     rows = []
     for start, topic in ((10, "Lunch?"), (20, "Dinner?"), (30, "Tea?")):  # invented turns

@@ -2,7 +2,8 @@
 
 A reply holds what it answers as quoted lines, each nested one level deeper than in
 the message it comes from. The words of each level are hashed and looked up among the
-messages' own words and quotes, the longest common history first. This gives every reply
+messages' own words and quotes, the longest common history first. Replies that quote
+only parts are looked up by their quoted lines and paragraphs. This gives every reply
 its parent; following parents up to their start gives conversations, without the quotes.
 """
 
@@ -15,6 +16,7 @@ from wildedge.storage import stored
 
 MARKS = r"^((?:[ \t]*>)*)[ \t]?"
 INTRODUCES = r"^.{0,200}\b(wrote|writes|schrieb|écrit|escribió)\s*:\s*$"
+FREQUENT = 20
 
 
 def levels(text: Column) -> Column:
@@ -47,6 +49,12 @@ def histories(said: Column, depth: int) -> Column:
     return F.slice(chain, 2, F.size(chain) - 1)
 
 
+def passages(text: Column) -> Column:
+    """Distinct hashes of the lines and paragraphs of a text."""
+    parts = F.transform(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n")), fingerprint)
+    return F.array_distinct(F.filter(parts, lambda part: part.isNotNull()))
+
+
 def by_history(own: DataFrame) -> DataFrame:
     """Parents that say, and quote in turn, what replies quote: message_id, parent_id."""
     known = own.where(fingerprint(F.col("text")).isNotNull()).select(
@@ -58,6 +66,24 @@ def by_history(own: DataFrame) -> DataFrame:
         F.max_by("parent_id", "length").alias("parent_id"))
 
 
+def by_passages(own: DataFrame, replies: DataFrame) -> DataFrame:
+    """Parents that have most of the lines and paragraphs that ``replies`` quote: message_id, parent_id.
+
+    Passages of more than ``FREQUENT`` messages stand for the first of these, and only
+    decide between messages that share as many of the others.
+    """
+    said = own.select("message_id", F.explode(passages(F.col("text"))).alias("passage"))
+    asked = stored(replies.select("message_id", F.explode(passages(F.col("quoted"))).alias("passage")), "quoted")
+    said = said.join(asked.select("passage").distinct(), "passage", "left_semi")
+    holders = stored(said.groupBy("passage").agg(F.count("*").alias("n"), F.min("message_id").alias("parent_id")), "passages")
+    rare = said.join(holders.where(F.col("n") <= FREQUENT).select("passage"), "passage", "left_semi").select(
+        "passage", F.col("message_id").alias("parent_id"), F.lit(1).alias("rare"))
+    common = holders.where(F.col("n") > FREQUENT).select("passage", "parent_id", F.lit(0).alias("rare"))
+    votes = asked.join(rare.unionAll(common), "passage").where("parent_id <> message_id").groupBy("message_id", "parent_id").agg(
+        F.sum("rare").alias("rare"), F.count("*").alias("all"))
+    return votes.groupBy("message_id").agg(F.max_by("parent_id", F.struct("rare", "all", -F.col("parent_id"))).alias("parent_id"))
+
+
 def thread(messages: DataFrame) -> DataFrame:
     """Order messages into conversations by what they quote.
 
@@ -66,7 +92,8 @@ def thread(messages: DataFrame) -> DataFrame:
     message_id, parent_id (null at the start), role and text without quotes.
 
     A reply's parent has the quoted words as its own; if several have, the one that
-    shares most levels of quotes below them, and then the smallest message_id. A message
+    shares most levels of quotes below them, and then the smallest message_id. If none
+    has, it is the message with most of the quoted lines and paragraphs. A message
     whose quotes match none starts a conversation, as do messages that quote each
     other in a circle: the smallest of them is its start. Null texts quote nothing.
     Messages that repeat a message_id are one message, of which one row is kept.
@@ -76,7 +103,8 @@ def thread(messages: DataFrame) -> DataFrame:
     own = stored(one.select("message_id", "role", at_level(F.col("said"), 0).alias("text"),
                             at_level(F.col("said"), 1).alias("quoted"), "said"), "messages")
     whole = stored(by_history(own), "whole")
-    placed = roots(whole)
+    parts = by_passages(own, own.where(fingerprint(F.col("quoted")).isNotNull()).join(whole, "message_id", "left_anti"))
+    placed = roots(stored(whole.unionAll(parts), "parents"))
     return own.join(placed, "message_id", "left").select(
         F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         "message_id", "parent_id", "role", "text")
