@@ -65,6 +65,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["doc_id"] for r in neardup.first_of_each(docs).collect()} == set(want.values())
 
 
+def test_near_duplicates_without_doc_id(spark):
+    rows = [(7, "one two three"), (None, "One two three"), (5, "one two  three"), (None, "only here"), (None, "twice"), (None, "twice"), (9, "nine")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in neardup.near_duplicates(docs).collect()]
+    assert len(got) == len(rows)
+    assert {r for r in got if r[0]} == {(5, 5), (7, 5), (9, 9)}
+    made = [c for i, c in got if i is None]
+    assert None not in made and made.count(5) == 1 and len(set(made)) == 3
+    kept = sorted(r["text"] for r in neardup.first_of_each(docs).collect())
+    assert kept == ["nine", "one two  three", "only here", "twice"]
+
+
 def test_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, size=(3000, 1))

@@ -39,6 +39,23 @@ def same_words(text: Column) -> Column:
     return F.when(plain != "", F.unhex(F.md5(plain)))
 
 
+def document_id(doc_id: Column, text: Column) -> Column:
+    """The doc_id, or a large number made from the words of a text without one."""
+    return F.coalesce(doc_id.cast("long"), _made_id(same_words(text)))
+
+
+def _made_id(words: Column) -> Column:
+    return F.lit(2**62) + F.pmod(F.xxhash64(F.coalesce(words, F.lit(b""))), F.lit(2**62))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with a made doc_id where there is none; equal texts without one are one row."""
+    text = F.col("text").cast("string")
+    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+    made = rows.where("doc_id is null").select(document_id(F.col("doc_id"), F.col("text")).alias("doc_id"), "text")
+    return rows.where("doc_id is not null").unionAll(made.dropDuplicates(["doc_id"]))
+
+
 def _signer(weighted: bool):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -104,10 +121,19 @@ def near_duplicates(docs: DataFrame, *, similarity: float = 0.8, weighted: bool
     ``docs`` has doc_id and text. Two texts are linked if at least ``similarity`` of
     their runs of five words are common to both; ``weighted`` lets runs weigh as often
     as they occur when candidates are sought. A class is what links connect, named by
-    its smallest doc_id. Documents without words are in a class of their own.
+    its smallest doc_id. Documents without words are in a class of their own. A text
+    without doc_id is in the class of those like it; a class that has no doc_id at all
+    is named by a number made from a text.
     """
-    signed = stored(docs.select(F.col("doc_id").cast("long"), same_words(F.col("text")).alias("words"),
-                                F.col("text").cast("string")).mapInPandas(_signer(weighted), SIGNED), "signatures")
+    classes = _classes(_identified(docs), similarity, weighted)
+    nameless = docs.where("doc_id is null").select(document_id(F.col("doc_id"), F.col("text").cast("string")).alias("made"))
+    named = classes.join(nameless.distinct(), F.col("doc_id") == F.col("made"), "left_anti")
+    return named.unionAll(nameless.join(classes, F.col("doc_id") == F.col("made")).select(F.lit(None).cast("long"), "class_id"))
+
+
+def _classes(docs: DataFrame, similarity: float = 0.8, weighted: bool = False) -> DataFrame:
+    """Class of every document, all of which have a doc_id: doc_id, class_id."""
+    signed = stored(docs.select("doc_id", same_words(F.col("text")).alias("words"), "text").mapInPandas(_signer(weighted), SIGNED), "signatures")
     texts = stored(signed.where("words is not null").groupBy("words").agg(
         F.min(F.struct("doc_id", "n_shingles", "bands")).alias("t")).select("words", "t.*"), "texts")
     linked = _linked(docs, texts.withColumnRenamed("doc_id", "id"), similarity)
@@ -151,6 +177,8 @@ def first_of_each(docs: DataFrame, **options) -> DataFrame:
     """The documents without near-duplicates of others: of each class, its smallest doc_id.
 
     Keeps all columns. A doc_id stands for one document; of rows that repeat it, one stays.
+    Rows without doc_id are told apart by their words.
     """
-    kept = near_duplicates(docs, **options).where("doc_id = class_id").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    kept = _classes(_identified(docs), **options).where("doc_id = class_id").select(F.col("doc_id").alias("_kept_id"))
+    known = docs.withColumn("_kept_id", document_id(F.col("doc_id"), F.col("text").cast("string")))
+    return known.join(kept, "_kept_id", "left_semi").dropDuplicates(["_kept_id"]).select(*docs.columns)
