@@ -11,7 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wildedge.llm import language, licences, mixing, neardup, neighbours, packing, quality, warc, wordpiece
+from wildedge.llm import language, licences, mixing, neardup, neighbours, packing, quality, urls, warc, wordpiece
+
+#: Sites and parts of sites that are always taken, or never.
+SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +70,8 @@ def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 2048 tokens."""
     return packing.pack(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by rules for its address or else by the reputation of its host."""
+    return urls.judge_pages(_table(spark, data_dir, "pages"), SITE_RULES)
