@@ -124,9 +124,10 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     before = F.struct(*(F.col("steps")[0][c].alias(c) for c in ABOVE)).alias("before")
     distinct = blocks.groupBy(end).agg(F.first("steps").alias("steps"), F.count("*").alias("n_convs"), F.min("conv_id").alias("conv_id"))
     distinct = stored(distinct.select("end", before, "steps", "n_convs", "conv_id"), "distinct")
-    # the first blocks of all conversations differ, or there is but one conversation
-    followers = distinct.where("before.above > 0").groupBy("before").agg((F.count("*") == 1).alias("alone"))
-    shapes = stored(distinct.join(followers, "before", "left").withColumn("alone", F.coalesce("alone", F.lit(False))), "shapes")
+    # first blocks are always compared turn by turn, as all conversations may part there
+    later = distinct.where("before.above > 0")
+    followers = later.groupBy("before").agg((F.count("*") == 1).alias("alone"))
+    shapes = stored(distinct.where("before.above = 0").withColumn("alone", F.lit(False)).unionByName(later.join(followers, "before")), "shapes")
 
     everyone = blocks.select("conv_id") if conversations is None else blocks.select("conv_id").unionAll(
         conversations.where("conv_id is not null").select(F.col("conv_id").cast("long")))
