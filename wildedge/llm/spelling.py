@@ -37,11 +37,13 @@ def runs_of_letters(text: Column) -> Column:
 def borders(words: DataFrame) -> dict[int, letters.Part]:
     """A tree for each length of ``words`` (word, length), whose leaves hold about PART_WORDS of them.
 
-    The driver gets one count per length, and a sample of SAMPLE_WORDS words at most.
+    The driver gets one count per length, and a sample of about SAMPLE_WORDS words.
     """
     sizes = {r["length"]: r["count"] for r in words.groupBy("length").count().collect()}
     sample: dict[int, list[str]] = {length: [] for length in sizes}
-    for row in words.where(F.col("length") <= SAMPLED_LETTERS).orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS).collect():
+    chance = SAMPLE_WORDS / max(1, sum(sizes.values()))
+    chosen = F.pmod(F.xxhash64("word"), F.lit(2**30)) < int(2**30 * chance)
+    for row in words.where(chosen & (F.col("length") <= SAMPLED_LETTERS)).collect():
         sample[row["length"]].append(row["word"])
     return {length: letters.grow(_vectors(sample[length]), max(4, len(sample[length]) * PART_WORDS // size), tight=False)
             for length, size in sizes.items()}
