@@ -58,7 +58,7 @@ class WordIds(dict):
         split = [(text if "Σ" in text else text.lower()).encode().split() if text else [] for text in texts]
         if len(self) > CACHED_WORDS:
             self.clear()
-        self.learn({word for words in split for word in words if word not in self})
+        self.learn(set().union(*split).difference(self))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
     def learn(self, words: set[bytes]) -> None:
