@@ -221,7 +221,7 @@ def polygon_validation(spark, data_dir, edition=DEFAULT_EDITION, quarantine: str
     """
     from wildedge.plans.store import new_run_id
     bad = geography.polygon_validation(_polys(spark, data_dir, edition))
-    target = quarantine or f"{default_target(spark, 'quarantine', edition, 'outlines')}/{new_run_id()}"
+    target = quarantine or f"{default_target(spark, data_dir, 'quarantine', edition, 'outlines')}/{new_run_id()}"
     bad.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).drop("edition")
 
