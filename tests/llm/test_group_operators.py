@@ -4,7 +4,8 @@ import gzip
 import os
 import random
 import zlib
-from hashlib import sha256
+from collections import Counter
+from hashlib import md5, sha256
 
 import numpy as np
 import pytest
@@ -169,6 +170,38 @@ def test_partial_quotes_find_their_message(spark):
     assert {i: got[i] for i in (1, 2, 3, 4, 5, 50)} == {1: None, 2: None, 3: 1, 4: 2, 5: 1, 50: 33}
 
 
+def plain_parent(quoted, said):
+    """Looks through all messages for those with the passages that only one has, or else the rarest together."""
+    holders = {p: {i for i, own in said.items() if p in own} for p in quoted}
+    votes = Counter(min(found) for found in holders.values() if len(found) == 1)
+    if votes:
+        return min(votes, key=lambda i: (-votes[i], i))
+    left = set(said)
+    for _, _, p in sorted((len(found), md5(p.encode()).digest(), p) for p, found in holders.items() if found):
+        left = left & holders[p] or left
+    return min(left) if any(holders.values()) else None
+
+
+def test_common_passages_find_the_message_that_has_them_together(spark):
+    rng = random.Random(6)
+    common = [f"common{c}" for c in "abcdefgh"]
+    rows, said = [], {}
+    for i in range(1, 121):  # invented messages that share paragraphs
+        own = {"thanks", *rng.sample(common, rng.randrange(4))} if i % 3 else {"thanks", f"only{i}"}
+        said[i] = own
+        rows.append((i, "\n\n".join(sorted(own))))
+    want = dict.fromkeys(said)
+    for i in range(200, 240):
+        quoted = {*rng.sample(common, rng.randrange(1, 4)), *rng.sample(["thanks", f"only{rng.randrange(1, 121)}"], 1), "cut"}
+        rows.append((i, "\n".join([*(f"> {p}\n>" for p in sorted(quoted)), f"reply{i}"])))
+        said[i] = {f"reply{i}"}
+        want[i] = quoted
+    asked = set().union(*filter(None, want.values()))
+    distinct = {frozenset(said[i] & asked): i for i in sorted(said, reverse=True)}
+    want = {i: quoted and plain_parent(quoted, {i: own for own, i in distinct.items()}) for i, quoted in want.items()}
+    assert parents(spark, rows) == want
+
+
 def test_deep_quotes_tell_repeated_exchanges_apart(spark):
     rows = []
     for start, topic in ((10, "Lunch?"), (20, "Dinner?"), (30, "Tea?")):  # invented turns

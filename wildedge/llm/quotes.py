@@ -3,35 +3,30 @@
 A reply holds what it answers as quoted lines, each nested one level deeper than in
 the message it comes from. The words of each level are hashed and looked up among the
 messages' own words and quotes, the longest common history first. Replies that quote
-only parts are looked up by their quoted lines and paragraphs. This gives every reply
-its parent; following parents up to their start gives conversations, without the quotes.
+only parts are looked up by their quoted lines and paragraphs, the rarest first. This
+gives every reply its parent; following parents up to their start gives conversations,
+without the quotes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wildedge.storage import stored
 
 MARKS = r"^((?:[ \t]*>)*)[ \t]?"
 INTRODUCES = r"^.{0,200}\b(wrote|writes|schrieb|écrit|escribió)\s*:\s*$"
-FREQUENT = 20
 
 
-def levels(text: Column) -> Column:
-    """What a text says at each number of quote marks that it has: depth and text, without the marks."""
-    lines = F.transform(F.split(text, r"\r?\n"), lambda line: F.struct(
-        F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"[^>]", "")).alias("depth"),
-        F.regexp_replace(line, MARKS, "").alias("line")))
-    lines = F.filter(lines, lambda x: ~x["line"].rlike(INTRODUCES))
-    return F.transform(F.array_sort(F.array_distinct(lines["depth"])), lambda depth: F.struct(
-        depth.alias("depth"), F.array_join(F.filter(lines, lambda x: x["depth"] == depth)["line"], "\n").alias("text")))
-
-
-def at_level(said: Column, depth: int) -> Column:
-    """The text at one depth of ``levels``; empty if it has none."""
-    return F.array_join(F.filter(said, lambda x: x["depth"] == depth)["text"], "")
+def levels(messages: DataFrame) -> DataFrame:
+    """What each of ``messages`` (message_id, text) says at each number of quote marks: message_id, depth, text."""
+    lines = messages.select("message_id", F.posexplode(F.split("text", r"\r?\n")).alias("at", "line")).select(
+        "message_id", "at", F.length(F.regexp_replace(F.regexp_extract("line", MARKS, 1), r"[^>]", "")).alias("depth"),
+        F.regexp_replace("line", MARKS, "").alias("line"))
+    said = F.transform(F.array_sort(F.collect_list(F.struct("at", "line"))), lambda x: x["line"])
+    return lines.where(~F.col("line").rlike(INTRODUCES)).groupBy("message_id", "depth").agg(F.array_join(said, "\n").alias("text"))
 
 
 def fingerprint(text: Column) -> Column:
@@ -40,13 +35,23 @@ def fingerprint(text: Column) -> Column:
     return F.when(plain != "", F.unhex(F.md5(plain)))
 
 
-def histories(said: Column, depth: int) -> Column:
-    """Hashes of what ``levels`` say from ``depth`` on: of one level, of two, and so on to their end."""
-    below = F.filter(said, lambda x: (x["depth"] >= depth) & fingerprint(x["text"]).isNotNull())
-    marks = F.transform(below, lambda x: F.concat_ws(" ", x["depth"] - depth, F.hex(fingerprint(x["text"]))))
-    chain = F.aggregate(F.concat(marks, F.array(F.lit("end"))), F.array(F.lit("")), lambda done, mark: F.concat(
-        done, F.array(F.md5(F.concat(F.element_at(done, -1), mark)))))
-    return F.slice(chain, 2, F.size(chain) - 1)
+def histories(said: DataFrame, start: int) -> DataFrame:
+    """Hashes of what messages say from depth ``start`` on: message_id, length, history.
+
+    ``said`` has message_id, depth and print. There is one history for one level, one for
+    two, and so on, and one more that also ends where the message does. Messages without
+    words at the first of these depths have none.
+    """
+    own = Window.partitionBy("message_id")
+    so_far = own.orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = F.col("depth") - start
+    marks = said.where(F.col("depth") >= start).select(
+        "message_id", "depth", F.row_number().over(own.orderBy("depth")).alias("length"),
+        (F.lead("depth").over(own.orderBy("depth")).isNull()).alias("last"), F.min("depth").over(so_far).alias("first"),
+        F.bit_xor(F.xxhash64(place, "print")).over(so_far).alias("x"), F.bit_xor(F.xxhash64("print", place)).over(so_far).alias("y"))
+    ends = F.when(F.col("last"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    return marks.where(F.col("first") == start).select("message_id", "length", "x", "y", F.explode(ends).alias("end")).select(
+        "message_id", (F.col("length") + F.col("end")).alias("length"), F.struct("x", "y", "end").alias("history"))
 
 
 def passages(text: Column) -> Column:
@@ -55,33 +60,64 @@ def passages(text: Column) -> Column:
     return F.array_distinct(F.filter(parts, lambda part: part.isNotNull()))
 
 
-def by_history(own: DataFrame) -> DataFrame:
+def by_history(said: DataFrame) -> DataFrame:
     """Parents that say, and quote in turn, what replies quote: message_id, parent_id."""
-    known = own.where(fingerprint(F.col("text")).isNotNull()).select(
-        "message_id", F.explode(histories(F.col("said"), 0)).alias("history"))
-    known = known.groupBy("history").agg(F.min("message_id").alias("parent_id"))
-    replies = own.where(fingerprint(F.col("quoted")).isNotNull()).select(
-        "message_id", F.posexplode(histories(F.col("said"), 1)).alias("length", "history"))
-    return replies.join(known, "history").where("parent_id <> message_id").groupBy("message_id").agg(
+    known = histories(said, 0).groupBy("history").agg(F.min("message_id").alias("parent_id"))
+    return histories(said, 1).join(known, "history").where("parent_id <> message_id").groupBy("message_id").agg(
         F.max_by("parent_id", "length").alias("parent_id"))
 
 
-def by_passages(own: DataFrame, replies: DataFrame) -> DataFrame:
-    """Parents that have most of the lines and paragraphs that ``replies`` quote: message_id, parent_id.
+def by_passages(said: DataFrame, replies: DataFrame) -> DataFrame:
+    """Parents that have lines and paragraphs that ``replies`` quote: message_id, parent_id.
+
+    Both frames have message_id and text. If a reply quotes passages that one message
+    alone has, the message with most of these is its parent. Else, of the messages with
+    the rarest passage that it quotes, those stay that have the next rarest too, and so on;
+    a passage that none of them has is passed over. Passages that the reply also says
+    itself do not count. Of equal messages the smallest is the parent.
 
-    Passages of more than ``FREQUENT`` messages stand for the first of these, and only
-    decide between messages that share as many of the others.
+    Replies that quote the same passages are looked up together, messages with the same
+    passages count as the smallest of them, and a search ends when one message is left.
+    So a passage that very many messages have is never joined with all replies that quote it.
     """
-    said = own.select("message_id", F.explode(passages(F.col("text"))).alias("passage"))
-    asked = stored(replies.select("message_id", F.explode(passages(F.col("quoted"))).alias("passage")), "quoted")
-    said = said.join(asked.select("passage").distinct(), "passage", "left_semi")
-    holders = stored(said.groupBy("passage").agg(F.count("*").alias("n"), F.min("message_id").alias("parent_id")), "passages")
-    rare = said.join(holders.where(F.col("n") <= FREQUENT).select("passage"), "passage", "left_semi").select(
-        "passage", F.col("message_id").alias("parent_id"), F.lit(1).alias("rare"))
-    common = holders.where(F.col("n") > FREQUENT).select("passage", "parent_id", F.lit(0).alias("rare"))
-    votes = asked.join(rare.unionAll(common), "passage").where("parent_id <> message_id").groupBy("message_id", "parent_id").agg(
-        F.sum("rare").alias("rare"), F.count("*").alias("all"))
-    return votes.groupBy("message_id").agg(F.max_by("parent_id", F.struct("rare", "all", -F.col("parent_id"))).alias("parent_id"))
+    asked = replies.select("message_id", F.explode(passages(F.col("text"))).alias("passage"))
+    asked = stored(asked.join(said.select("message_id", F.explode(passages(F.col("text"))).alias("passage")),
+                              ["message_id", "passage"], "left_anti"), "quoted")
+    held = said.select("message_id", F.explode(passages(F.col("text"))).alias("passage")).join(
+        asked.select("passage").distinct(), "passage", "left_semi")
+    alike = held.groupBy("message_id").agg(F.array_sort(F.collect_list("passage")).alias("all")).groupBy("all").agg(
+        F.min("message_id").alias("message_id"))
+    held = stored(alike.select("message_id", F.explode("all").alias("passage")), "passages")
+    known = stored(asked.join(held.groupBy("passage").agg(F.count("*").alias("n"), F.min("message_id").alias("parent_id")), "passage"), "known")
+    votes = known.where("n = 1").groupBy("message_id", "parent_id").agg(F.count("*").alias("votes"))
+    clear = stored(votes.groupBy("message_id").agg(F.max_by("parent_id", F.struct("votes", -F.col("parent_id"))).alias("parent_id")), "clear")
+    order = F.transform(F.array_sort(F.collect_list(F.struct("n", "passage"))), lambda x: x["passage"])
+    quoted = stored(known.join(clear, "message_id", "left_anti").groupBy("message_id").agg(order.alias("order")), "orders")
+    found = _narrowed(quoted.select("order").distinct(), held)
+    return clear.unionAll(quoted.join(found, "order").select("message_id", "parent_id"))
+
+
+def _narrowed(orders: DataFrame, held: DataFrame) -> DataFrame:
+    """The smallest message left for each order of passages: order, parent_id."""
+    state = F.md5(F.concat("state", F.hex("next")))
+    todo = orders.select("order", F.lit(1).alias("at"), F.hex(F.col("order")[0]).alias("state"))
+    left = stored(held.select(F.hex("passage").alias("state"), "message_id").join(todo.select("state").distinct(), "state", "left_semi"), "left")
+    done = None
+    while True:
+        sizes = left.groupBy("state").agg(F.count("*").alias("n"), F.min("message_id").alias("parent_id"))
+        todo = stored(todo.join(sizes, "state").withColumn("next", F.when(F.col("n") > 1, F.get("order", "at"))), "searches")
+        ended = todo.where("next is null").select("order", "parent_id")
+        done = ended if done is None else done.unionAll(ended)
+        todo = todo.where("next is not null").select("order", "at", "state", "next")
+        if todo.isEmpty():
+            return done
+        tries = todo.select("state", "next").distinct()
+        hits = stored(left.join(held.withColumnRenamed("passage", "next"), "message_id").join(tries, ["state", "next"]).select(
+            "state", "next", state.alias("new"), "message_id"), "hits")
+        todo = stored(todo.join(hits.select("state", "next", "new").distinct(), ["state", "next"], "left").select(
+            "order", (F.col("at") + 1).alias("at"), F.coalesce("new", "state").alias("state")), "searches")
+        left = stored(hits.select(F.col("new").alias("state"), "message_id").unionAll(left.select("state", "message_id")).join(
+            todo.select("state").distinct(), "state", "left_semi"), "left")
 
 
 def thread(messages: DataFrame) -> DataFrame:
@@ -93,21 +129,23 @@ def thread(messages: DataFrame) -> DataFrame:
 
     A reply's parent has the quoted words as its own; if several have, the one that
     shares most levels of quotes below them, and then the smallest message_id. If none
-    has, it is the message with most of the quoted lines and paragraphs. A message
-    whose quotes match none starts a conversation, as do messages that quote each
-    other in a circle: the smallest of them is its start. Null texts quote nothing.
-    Messages that repeat a message_id are one message, of which one row is kept.
+    has, it is the message with most of the quoted lines and paragraphs that no other has,
+    or else one with the rarest of them together. A message whose quotes match none starts
+    a conversation, as do messages that quote each other in a circle: the smallest of them
+    is its start. Null texts quote nothing. Messages that repeat a message_id are one
+    message, of which one row is kept.
     """
-    one = messages.select(F.col("message_id").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")).groupBy(
-        "message_id").agg(F.min(F.struct("role", "text")).alias("m")).select("message_id", "m.role", levels(F.col("m.text")).alias("said"))
-    own = stored(one.select("message_id", "role", at_level(F.col("said"), 0).alias("text"),
-                            at_level(F.col("said"), 1).alias("quoted"), "said"), "messages")
-    whole = stored(by_history(own), "whole")
-    parts = by_passages(own, own.where(fingerprint(F.col("quoted")).isNotNull()).join(whole, "message_id", "left_anti"))
-    placed = roots(stored(whole.unionAll(parts), "parents"))
-    return own.join(placed, "message_id", "left").select(
+    one = stored(messages.select(F.col("message_id").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")).groupBy(
+        "message_id").agg(F.min(F.struct("role", "text")).alias("m")).select("message_id", "m.*"), "messages")
+    said = stored(levels(one).withColumn("print", fingerprint(F.col("text"))).select(
+        "message_id", "depth", "print", F.when(F.col("depth") < 2, F.col("text")).alias("text")), "levels")
+    whole = stored(by_history(said.where("print is not null")), "whole")
+    own = said.where("depth = 0").select("message_id", "text")
+    rest = said.where("depth = 1 and print is not null").select("message_id", "text").join(whole, "message_id", "left_anti")
+    placed = roots(stored(whole.unionAll(by_passages(own, rest)), "parents"))
+    return one.select("message_id", "role").join(own, "message_id", "left").join(placed, "message_id", "left").select(
         F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
-        "message_id", "parent_id", "role", "text")
+        "message_id", "parent_id", "role", F.coalesce("text", F.lit("")).alias("text"))
 
 
 def roots(parents: DataFrame) -> DataFrame:
