@@ -1,6 +1,9 @@
 """Word pieces, languages, quality rules and licences on small texts made up for the tests."""
 
+import itertools
 import os
+import random
+import re
 import textwrap
 from collections import Counter
 
@@ -105,3 +108,45 @@ def test_licences_over_several_lines(spark):
              (None, "Released under\nthe MIT License."), (11, "\n".join(f"line {i} of the text" for i in range(300)))]
     got = {(r["doc_id"], r["licence"]): r["dice"] for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {**{(i, name): 1.0 for i, name in enumerate(names)}, (10, "GPL-3.0"): 1.0, (None, "MIT"): 1.0}
+
+
+def plain_licences(text, templates, least=0.8):
+    """Compares every run of lines with every template; the best that do not overlap, by licence."""
+    def pairs(passage):
+        words = re.findall(r"[^\W_]+", passage.lower())
+        return set(itertools.pairwise(words))
+
+    lines = [line for line in text.split("\n") if re.search(r"[^\W_]", line)]
+    found = []
+    for i in range(len(lines)):
+        for j in range(i, len(lines)):
+            own = pairs(" ".join(lines[i:j + 1]))
+            dice, order = max((2 * len(own & pairs(t)) / (len(own) + len(pairs(t))), -k) for k, (_, t) in enumerate(templates))
+            if dice >= least:
+                found.append((-dice, i, j, templates[-order][0]))
+    kept = []
+    for match in sorted(found):
+        if all(match[1] > k[2] or match[2] < k[1] for k in kept):
+            kept.append(match)
+    return {name: max(-m[0] for m in kept if m[3] == name) for name in {m[3] for m in kept}}
+
+
+def test_licences_equal_a_comparison_of_all_runs(spark):
+    rng = random.Random(12)
+    words = "use copy sell the work free of charge and keep this notice".split()
+    templates = [(f"T{k}", " ".join(rng.choice(words) for _ in range(n))) for k, n in enumerate((3, 5, 9, 30, 45))]  # invented licences
+    rows = []
+    for i in range(120):
+        text = []
+        for _ in range(rng.randrange(1, 5)):
+            part = rng.choice(templates)[1].split()
+            for _ in range(rng.randrange(3)):
+                part[rng.randrange(len(part))] = rng.choice([*words, "other", "any"])
+            text += rng.choice([["Title"], ["the"], []]) + [" ".join(part)]
+        rows.append((i, "".join(rng.choice([" ", " ", "\n"]) if c == " " else c for c in "\n".join(text))))
+    got = {}
+    for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), templates=templates).collect():
+        got.setdefault(r["doc_id"], {})[r["licence"]] = r["dice"]
+    want = {i: found for i, text in rows if (found := plain_licences(text, templates))}
+    assert len(want) > 60
+    assert got == {i: pytest.approx(found) for i, found in want.items()}

@@ -3,7 +3,9 @@
 Runs of consecutive lines and sentences of a document are compared with licence
 templates by the Dice coefficient of their word bigrams. Two texts can only reach a
 coefficient ``t`` if the smaller has at least ``t / (2 - t)`` as many bigrams as the
-larger, and shares as many of each, so most runs are passed over without a comparison.
+larger, and shares as many of each. So each template's bigrams are counted first, line by
+line, and runs are only compared where enough of them lie close together. A run grows line
+by line, and its bigrams with it, so none are built anew for each length.
 """
 
 from __future__ import annotations
@@ -70,44 +72,70 @@ def telling_pattern(templates: list[list[str]], least: float) -> str:
     return (r"(?<![\p{L}\p{N}])(?:" + "|".join(starts) + ")").replace("icense", "icen[cs]e")
 
 
-def size_classes(known: list[tuple[str, list[str], int]], bound: float) -> list[list[tuple[str, list[str], int]]]:
-    """Templates in classes so far apart in size that no passage can be like templates of two."""
-    classes: list[list[tuple[str, list[str], int]]] = []
-    for template in sorted(known, key=lambda t: len(t[1])):
-        if not classes or len(template[1]) * bound**2 > len(classes[-1][-1][1]):
-            classes.append([])
-        classes[-1].append(template)
-    return classes
+def lines_of(texts: DataFrame) -> DataFrame:
+    """Lines and sentences with words of ``texts`` (text_id, text), by place.
+
+    Returns text_id, at, raw, before (words of the text before it), link (the bigram that
+    joins it to what comes before, null at the start) and grams, hashes of its bigrams.
+    """
+    lines = texts.select("text_id", F.posexplode(F.split("text", PASSAGE_END)).alias("at", "raw")).withColumn(
+        "plain", normalised(F.col("raw"))).where("plain <> ''").withColumn("words", F.split("plain", " "))
+    order = Window.partitionBy("text_id").orderBy("at")
+    hashed = F.transform(bigrams(F.col("plain")), lambda pair: F.xxhash64(pair))
+    link = F.xxhash64(F.concat_ws(" ", F.lag(F.element_at("words", -1)).over(order), F.col("words")[0]))
+    return lines.select("text_id", F.row_number().over(order).alias("at"), "raw",
+                        (F.sum(F.size("words")).over(order) - F.size("words")).alias("before"),
+                        F.when(F.row_number().over(order) > 1, link).alias("link"), hashed.alias("grams"))
 
 
-def like_templates(units: DataFrame, known: list[tuple[str, list[str], int]], least: float) -> DataFrame:
-    """Runs of ``units`` that are like a template: text_id, doc_id, and the match.
+def like_templates(lines: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """Runs of ``lines`` that are like a template: text_id, at, until, passage, and dice, order and licence of the best.
 
-    A run starts at any line or sentence and goes on for as many words as a passage like
-    the longest template can have.
+    ``known`` has order, licence, grams and reach, the most words of a passage like it.
     """
     bound = least / (2 - least)
-    longest = int(max(words for *_, words in known) / bound) + 1
-    ahead = Window.partitionBy("text_id").orderBy("before").rangeBetween(0, longest)
-    runs = units.select("text_id", "doc_id", "at", F.collect_list(F.struct("before", "raw", "plain")).over(ahead).alias("run"))
-    runs = runs.withColumn("run", F.array_sort("run")).withColumn("plain", F.array_join("run.plain", " ")).where(
-        F.col("plain").rlike(telling_pattern([parts for _, parts, _ in known], least))).withColumn("parts", bigrams(F.col("plain")))
-    literals = [F.array(*map(F.lit, parts)) for _, parts, _ in known]
-    enough = F.lit(False)
-    for (_, parts, _), literal in zip(known, literals, strict=True):
-        enough = enough | (F.size(F.array_intersect("parts", literal)) >= len(parts) * bound - 1e-9)
-    passages = runs.where(enough).select("text_id", "doc_id", "at", "run", F.explode(F.sequence(F.lit(1), F.size("run"))).alias("n")).select(
-        "text_id", "doc_id", "at", (F.col("at") + F.col("n") - 1).alias("until"), F.slice("run", 1, F.col("n")).alias("run")).select(
-        "text_id", "doc_id", "at", "until", F.array_join("run.raw", " ").alias("passage"),
-        bigrams(F.array_join("run.plain", " ")).alias("parts"))
-    size = F.size("parts")
-    scores = [F.when(size.between(len(parts) * bound - 1e-9, len(parts) / bound + 1e-9),
-                     2 * F.size(F.array_intersect("parts", literal)) / (size + len(parts))).otherwise(0.0)
-              for (_, parts, _), literal in zip(known, literals, strict=True)]
-    best = F.array_max(F.array(*(F.struct(score.alias("dice"), F.lit(-i).alias("order"), F.lit(name).alias("licence"))
-                                 for i, (score, (name, *_)) in enumerate(zip(scores, known, strict=True)))))
-    return passages.withColumn("best", best).where(F.col("best.dice") >= least).select(
-        "text_id", "doc_id", F.struct((-F.col("best.dice")).alias("less"), "at", "until", "best.licence", "passage").alias("match"))
+    wanted = F.broadcast(known.select("order", "reach", F.size("grams").alias("size"), F.explode("grams").alias("gram")))
+    own = F.when(F.col("link").isNull(), F.col("grams")).otherwise(F.array_append("grams", F.col("link")))
+    hits = lines.select("text_id", "at", "before", F.explode(own).alias("gram")).join(wanted, "gram").groupBy(
+        "text_id", "order", "at").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("before", "reach", "size")))
+    ahead = Window.partitionBy("text_id", "order").orderBy(F.col("before") / F.col("reach")).rangeBetween(0, 1)
+    starts = hits.select("text_id", "order", "at", "size", F.sum("n").over(ahead).alias("near"), F.max("at").over(ahead).alias("end")).where(
+        F.col("near") >= F.col("size") * bound - 1e-9)
+    # a run that begins before its first shared bigram is never better, but that bigram may join it to the line before
+    starts = starts.select("text_id", "order", F.explode(F.array(F.col("at") - 1, F.col("at"))).alias("start"), "end").where(
+        "start > 0").groupBy("text_id", "order", "start").agg(F.max("end").alias("end"))
+    rows = starts.select("text_id", "order", "start", F.explode(F.sequence("start", "end")).alias("at")).join(
+        lines.select("text_id", "at", "raw", "link", "grams"), ["text_id", "at"])
+    runs = rows.groupBy("text_id", "order", "start").agg(F.array_sort(F.collect_list(F.struct("at", "raw", "link", "grams"))).alias("run")).join(
+        F.broadcast(known.select("order", "licence", F.col("grams").alias("template"))), "order")
+
+    def longer(state: Column, line: Column) -> Column:
+        linked = F.when(F.size(state["shares"]) == 0, F.array().cast("array<bigint>")).otherwise(F.array(line["link"]))
+        seen = F.array_union(state["seen"], F.array_union(linked, line["grams"]))
+        return F.struct(seen.alias("seen"), F.array_append(state["shares"], F.struct(
+            F.size(seen).alias("size"), F.size(F.array_intersect(seen, F.col("template"))).alias("both"))).alias("shares"))
+
+    empty = F.struct(F.array().cast("array<bigint>").alias("seen"), F.array().cast("array<struct<size:int,both:int>>").alias("shares"))
+    grown = runs.select("text_id", "order", "licence", "start", "run", F.size("template").alias("size"),
+                        F.posexplode(F.aggregate("run", empty, longer)["shares"]).alias("more", "share"))
+    dice = 2 * F.col("share.both") / (F.col("size") + F.col("share.size"))
+    similar = grown.withColumn("dice", dice).where(F.col("dice") >= least).select(
+        "text_id", F.col("start").alias("at"), (F.col("start") + F.col("more")).alias("until"),
+        F.struct("dice", (-F.col("order")).alias("order"), "licence").alias("best"),
+        F.array_join(F.slice("run.raw", F.lit(1), F.col("more") + 1), " ").alias("passage"))
+    return similar.groupBy("text_id", "at", "until").agg(F.max("best").alias("best"), F.first("passage").alias("passage"))
+
+
+def apart(matches: DataFrame) -> DataFrame:
+    """The best of ``matches`` that overlap one another, and of the rest those that it leaves room for."""
+    order = Window.partitionBy("text_id").orderBy("at", "until")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    new = F.coalesce((F.col("at") > F.max("until").over(before)).cast("int"), F.lit(0))
+    groups = matches.withColumn("new", new).withColumn("group", F.sum("new").over(order))
+    match = F.struct((-F.col("best.dice")).alias("less"), "at", "until", "best.licence", "passage")
+    kept = F.aggregate("matches", F.slice("matches", 1, 0), lambda kept, m: F.when(
+        F.exists(kept, lambda k: (k["at"] <= m["until"]) & (m["at"] <= k["until"])), kept).otherwise(F.array_append(kept, m)))
+    return groups.groupBy("text_id", "group").agg(F.array_sort(F.collect_list(match)).alias("matches")).select("text_id", F.inline(kept))
 
 
 def find_licences(docs: DataFrame, *, templates: list[tuple[str, str]] | None = None,
@@ -120,27 +148,19 @@ def find_licences(docs: DataFrame, *, templates: list[tuple[str, str]] | None =
     Documents without a statement, or without a text, have no row.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(TEMPLATES if templates is None else templates, "licence string, template string")
-    plain = normalised(F.col("template"))
-    known = known.select("licence", bigrams(plain).alias("parts"), F.size(F.split(plain, " ")).alias("words")).where(F.size("parts") > 0)
+    given = spark.createDataFrame(list(enumerate(TEMPLATES if templates is None else templates)), "order long, t struct<licence:string,template:string>")
+    plain = normalised(F.col("t.template"))
+    known = given.select("order", "t.licence", bigrams(plain).alias("parts"), F.size(F.split(plain, " ")).alias("words")).where(F.size("parts") > 0)
     known = [tuple(r) for r in known.collect()]
     if not known:
         return docs.select("doc_id", F.lit("").alias("licence"), F.lit(0.0).alias("dice"), F.lit("").alias("passage")).where("false")
     text = F.col("text").cast("string")
-    telling = docs.where(F.lower(text).rlike(telling_pattern([parts for _, parts, _ in known], least)))
+    telling = docs.where(F.lower(text).rlike(telling_pattern([parts for _, _, parts, _ in known], least)))
     texts = stored(telling.select(F.monotonically_increasing_id().alias("text_id"), "doc_id", text.alias("text")), "telling")
-    units = texts.select("text_id", "doc_id", F.posexplode(F.split("text", PASSAGE_END)).alias("at", "raw")).withColumn(
-        "plain", normalised(F.col("raw"))).where("plain <> ''")
-    so_far = Window.partitionBy("text_id").orderBy("at")
-    words = F.size(F.split("plain", " "))
-    units = stored(units.select("text_id", "doc_id", "raw", "plain", F.row_number().over(so_far).alias("at"),
-                                (F.sum(words).over(so_far) - words).alias("before")), "lines")
-    found = None
-    for similar in size_classes(known, least / (2 - least)):
-        matches = like_templates(units, similar, least)
-        found = matches if found is None else found.unionAll(matches)
-    ordered = found.groupBy("text_id", "doc_id").agg(F.array_sort(F.collect_list("match")).alias("matches"))
-    apart = F.aggregate("matches", F.slice("matches", 1, 0), lambda kept, m: F.when(
-        F.exists(kept, lambda k: (k["at"] <= m["until"]) & (m["at"] <= k["until"])), kept).otherwise(F.concat(kept, F.array(m))))
-    return ordered.select("doc_id", F.explode(apart).alias("m")).groupBy("doc_id", F.col("m.licence").alias("licence")).agg(
-        F.max(F.struct((-F.col("m.less")).alias("dice"), "m.passage")).alias("m")).select("doc_id", "licence", "m.dice", "m.passage")
+    lines = stored(lines_of(texts), "lines")
+    known = spark.createDataFrame(known, "order long, licence string, parts array<string>, words int").select(
+        "order", "licence", F.transform("parts", lambda pair: F.xxhash64(pair)).alias("grams"),
+        (F.col("words") * (2 - least) / least + 1).alias("reach"))
+    found = apart(stored(like_templates(lines, known, least), "matches")).join(texts.select("text_id", "doc_id"), "text_id")
+    return found.groupBy("text_id", "doc_id", "licence").agg(F.max(F.struct((-F.col("less")).alias("dice"), "passage")).alias("m")).groupBy(
+        "doc_id", "licence").agg(F.max("m").alias("m")).select("doc_id", "licence", "m.dice", "m.passage")
