@@ -198,5 +198,5 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     """
     taken = mix(docs, **options).groupBy(F.col("doc_id").alias("_taken_id")).agg(
         F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken_id"])).withColumn(
+    return docs.join(taken.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(taken["_taken_id"])).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns))

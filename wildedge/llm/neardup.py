@@ -29,7 +29,7 @@ from wildedge.storage import stored
 BAND_ROWS = 5
 N_BANDS = 25
 BLOCK = 256
-BATCH_SHINGLES = 1_000_000
+BATCH_SHINGLES = 250_000
 SIGNED = "doc_id long, words binary, n_shingles int, bands array<long>"
 
 
@@ -156,7 +156,7 @@ def _linked(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
         F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     wanted = member.select("id").distinct()
     sets = stored(docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(
-        wanted, "id", "left_semi").mapInPandas(_shingle_sets, "id long, shingles array<int>"), "shingles")
+        wanted.hint("shuffle_hash"), "id", "left_semi").mapInPandas(_shingle_sets, "id long, shingles array<int>"), "shingles")
     both = F.size(F.array_intersect("x", "y"))
     links = stored(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").withColumn("both", both).where(
         F.col("both") >= similarity * (F.size("x") + F.size("y") - F.col("both"))).select("a", "b"), "similar")
@@ -181,4 +181,4 @@ def first_of_each(docs: DataFrame, **options) -> DataFrame:
     """
     kept = _classes(_identified(docs), **options).where("doc_id = class_id").select(F.col("doc_id").alias("_kept_id"))
     known = docs.withColumn("_kept_id", document_id(F.col("doc_id"), F.col("text").cast("string")))
-    return known.join(kept, "_kept_id", "left_semi").dropDuplicates(["_kept_id"]).select(*docs.columns)
+    return known.join(kept.hint("shuffle_hash"), "_kept_id", "left_semi").dropDuplicates(["_kept_id"]).select(*docs.columns)

@@ -171,10 +171,10 @@ def judge(docs: DataFrame, *, least: float = 0.5) -> DataFrame:
 def good_documents(docs: DataFrame, *, least: float = 0.5) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns.
 
-    Each text is measured once: the documents are stored with their features, from
-    which the rules' accuracies are learnt before the documents are filtered.
+    Texts are measured twice, once to learn the rules' accuracies and once to filter, as
+    storing documents or moving them to their verdicts would take more than that.
     """
-    measured = stored(docs.select(F.struct("*").alias("doc"), features(F.col("text")).alias("f")), "measured")
-    passed = measured.where(~base_failed(F.col("f"))).withColumn("votes", votes(F.col("f")))
-    good = learn(passed).probability(F.col("votes"))
-    return passed.where(good >= least).select("doc.*")
+    found = features(F.col("text"))
+    model = learn(docs.select(found.alias("f")).where(~base_failed(F.col("f"))).select(votes(F.col("f")).alias("votes")))
+    measured = docs.select(F.struct("*").alias("doc"), found.alias("f"))
+    return measured.where(~base_failed(F.col("f")) & (model.probability(votes(F.col("f"))) >= least)).select("doc.*")
