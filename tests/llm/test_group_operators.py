@@ -99,6 +99,20 @@ def test_neighbours_reach_brute_force(spark):
     assert hits >= 0.95 * 20 * len(got)
 
 
+def test_neighbours_of_very_different_lengths(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(1500, 24)) * 1e25
+    vectors[3] *= 1e4
+    vectors[100:200] *= 1e-30
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    hits = 0
+    for r in neighbours.every_nth_neighbours(table).groupBy("query_id").agg({"vec_id": "collect_set"}).collect():
+        scores = vectors @ (vectors[r[0]] / np.abs(vectors[r[0]]).max())
+        scores[r[0]] = -np.inf
+        hits += len(set(r[1]) & set(np.argsort(-scores, kind="stable")[:20].tolist()))
+    assert hits >= 0.95 * 20 * 75
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.tuples(st.floats(0, 1), st.integers(1, 50)), min_size=1, max_size=40), st.integers(0, 99))
 def test_pivot_keeps_the_total(rows, seed):

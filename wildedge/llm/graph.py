@@ -20,9 +20,11 @@ WIDTH = 4
 
 
 def levelled(vectors: np.ndarray) -> np.ndarray:
-    """The vectors with one more component, so that all have the same length."""
+    """The vectors over the length of the longest, with one more component that makes all equally long."""
+    vectors = vectors / np.abs(vectors).max()
     squares = np.einsum("nd,nd->n", vectors, vectors)
-    return np.column_stack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))]).astype("float32")
+    longest = squares.max()
+    return (np.column_stack([vectors, np.sqrt(np.maximum(longest - squares, 0))]) / np.sqrt(longest)).astype("float32")
 
 
 def products(candidates: np.ndarray, points: np.ndarray) -> np.ndarray:

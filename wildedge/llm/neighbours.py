@@ -12,7 +12,8 @@ from wildedge.llm import graph
 from wildedge.storage import stored
 
 SHARD_ROWS = 16384
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 16384
+PARTS = 1 << 32
 INDEX = "dim int, shard long, ids binary, starts binary, vectors binary, layer_sizes array<long>, links binary"
 FOUND = "query_id long, vec_id long, score double"
 
@@ -23,6 +24,13 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def size_class(vector: Column) -> Column:
+    """Whole part of the binary logarithm of a vector's length."""
+    most = F.array_max(F.transform(vector, F.abs))
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / most) * (x / most))
+    return F.floor(F.log2(most) + F.log2(squares) / 2)
+
+
 def _index_shard(links: int, beam: int):
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id", kind="stable")
@@ -51,15 +59,17 @@ def build_index(vectors: DataFrame, *, shard_rows: int = SHARD_ROWS, links: int
     """One graph per shard of about ``shard_rows`` vectors, as rows of flat arrays.
 
     ``vectors`` has vec_id and embedding. Vectors that are null, zero or hold nulls
-    or non-finite numbers are left out; those of different lengths go to different
-    shards, as they have no inner product.
+    or non-finite numbers are left out. Those with different numbers of components go to
+    different shards, as they have no inner product. So do those of which one is more than
+    twice as long as the other: beside long vectors, short ones would all look alike.
     """
     rows = vectors.where(usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    shards = max(1, -(-rows.count() // shard_rows))
-    built = rows.groupBy(F.size("vector").alias("dim"),
-                         F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard")).applyInPandas(
-        _index_shard(links, beam), INDEX)
+    rows = rows.withColumns({"dim": F.size("vector"), "size_class": size_class(F.col("vector"))})
+    parts = rows.groupBy("dim", "size_class").agg(F.ceil(F.count("*") / shard_rows).alias("parts"))
+    part = F.col("size_class") * PARTS + F.pmod(F.xxhash64("vec_id"), "parts")
+    built = rows.join(parts, ["dim", "size_class"]).select("dim", part.alias("shard"), "vec_id", "vector").groupBy(
+        "dim", "shard").applyInPandas(_index_shard(links, beam), INDEX)
     return stored(built, "vector-index")
 
 
