@@ -20,21 +20,32 @@ MARKS = r"^((?:[ \t]*>)*)[ \t]?"
 INTRODUCES = r"^.{0,200}\b(wrote|writes|schrieb|écrit|escribió)\s*:\s*$"
 
 
-def levels(messages: DataFrame) -> DataFrame:
-    """What each of ``messages`` (message_id, text) says at each number of quote marks: message_id, depth, text."""
-    lines = messages.select("message_id", F.posexplode(F.split("text", r"\r?\n")).alias("at", "line")).select(
-        "message_id", "at", F.length(F.regexp_replace(F.regexp_extract("line", MARKS, 1), r"[^>]", "")).alias("depth"),
-        F.regexp_replace("line", MARKS, "").alias("line"))
-    said = F.transform(F.array_sort(F.collect_list(F.struct("at", "line"))), lambda x: x["line"])
-    return lines.where(~F.col("line").rlike(INTRODUCES)).groupBy("message_id", "depth").agg(F.array_join(said, "\n").alias("text"))
-
-
 def fingerprint(text: Column) -> Column:
     """Hash of a passage that ignores case, white space and punctuation; null without words."""
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "")
     return F.when(plain != "", F.unhex(F.md5(plain)))
 
 
+def levels(messages: DataFrame) -> DataFrame:
+    """``messages`` with what each says at each number of quote marks, as an array ``said`` in place of its text.
+
+    It has depth and print, a hash of the words, and for the own and the first quoted
+    words also text: deeper ones are only compared, and each message repeats them all.
+    """
+    lines = F.transform(F.split("text", r"\r?\n"), lambda line: F.struct(
+        F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"[^>]", "")).alias("depth"),
+        F.regexp_replace(line, MARKS, "").alias("line")))
+    lines = F.filter(lines, lambda x: ~x["line"].rlike(INTRODUCES))
+    # exploded as a whole, the lines are split once and not anew for every depth
+    rest = [c for c in messages.columns if c != "text"]
+    split = messages.select(*rest, F.explode_outer(F.array(lines)).alias("lines"))
+    texts = F.transform(F.array_sort(F.array_distinct("lines.depth")), lambda depth: F.struct(depth.alias("depth"), F.array_join(
+        F.transform(F.filter("lines", lambda x: x["depth"] == depth), lambda x: x["line"]), "\n").alias("text")))
+    said = F.transform("texts", lambda x: F.struct(x["depth"].alias("depth"), fingerprint(x["text"]).alias("print"),
+                                                   F.when(x["depth"] < 2, x["text"]).alias("text")))
+    return split.select(*rest, F.explode_outer(F.array(texts)).alias("texts")).select(*rest, said.alias("said"))
+
+
 def histories(said: DataFrame, start: int) -> DataFrame:
     """Hashes of what messages say from depth ``start`` on: message_id, length, history.
 
@@ -135,10 +146,9 @@ def thread(messages: DataFrame) -> DataFrame:
     is its start. Null texts quote nothing. Messages that repeat a message_id are one
     message, of which one row is kept.
     """
-    one = stored(messages.select(F.col("message_id").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")).groupBy(
-        "message_id").agg(F.min(F.struct("role", "text")).alias("m")).select("message_id", "m.*"), "messages")
-    said = stored(levels(one).withColumn("print", fingerprint(F.col("text"))).select(
-        "message_id", "depth", "print", F.when(F.col("depth") < 2, F.col("text")).alias("text")), "levels")
+    given = messages.select(F.col("message_id").cast("long"), F.col("role").cast("string"), F.col("text").cast("string"))
+    one = stored(levels(given).groupBy("message_id").agg(F.min(F.struct("role", "said")).alias("m")).select("message_id", "m.*"), "messages")
+    said = one.select("message_id", F.inline("said"))
     whole = stored(by_history(said.where("print is not null")), "whole")
     own = said.where("depth = 0").select("message_id", "text")
     rest = said.where("depth = 1 and print is not null").select("message_id", "text").join(whole, "message_id", "left_anti")
