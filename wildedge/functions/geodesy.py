@@ -69,6 +69,22 @@ def utm_forward(lon, lat, zone: int) -> tuple[np.ndarray, np.ndarray]:
     return UTM_FALSE_EASTING + UTM_K0 * _RECT * x, UTM_K0 * _RECT * y
 
 
+def utm_inverse(x, y, zone: int, steps: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """Longitude and latitude (degrees) of points in UTM ``zone``, to well below a millimetre.
+
+    Each step moves the points by what is missing in the plane, as if north were up; the
+    small angle between them shrinks what is missing at least tenfold.
+    """
+    x, y = np.asarray(x, dtype=np.float64), np.asarray(y, dtype=np.float64)
+    lat = np.degrees(y / (UTM_K0 * _RECT))
+    lon = 6.0 * zone - 183.0 + np.degrees((x - UTM_FALSE_EASTING) / (A_GRS80 * np.cos(np.radians(lat))))
+    for _ in range(steps):
+        found_x, found_y = utm_forward(lon, lat, zone)
+        lat = lat + np.degrees((y - found_y) / A_GRS80)
+        lon = lon + np.degrees((x - found_x) / (A_GRS80 * np.cos(np.radians(lat))))
+    return lon, lat
+
+
 def check_projectable(lon, lat) -> None:
     """Reject outlines the UTM plane cannot hold well."""
     lon = np.asarray(lon)

@@ -1,4 +1,4 @@
-"""Exact area of an exposure zone by integrating along its boundary.
+"""The boundary of an exposure zone, and its exact area by integrating along it.
 
 The zone is the outline F plus convex pieces (a rectangle outside each edge,
 a fan of chords at each convex corner). Summing the boundaries of F and of
@@ -259,17 +259,28 @@ def _inside_piece(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray
 
 def zone_area(s: planar.Shape, d: float) -> float:
     """Area of the zone of ``s`` at distance ``d`` (overlaps counted once)."""
-    if s.is_empty:
-        return 0.0
-    f_area = 0.0
-    for x, y in s.rings:
-        f_area += planar.signed_area(x, y)
-    if d <= 0:
-        return f_area
-    raw = _raw_curve(s, d)
+    return enclosed(*rim(s, d))
+
+
+def enclosed(x0: np.ndarray, y0: np.ndarray, x1: np.ndarray, y1: np.ndarray) -> float:
+    """What the edges of a boundary, or of a part of it, add to the area inside."""
+    return float(0.5 * np.sum(x0 * y1 - x1 * y0))
+
+
+def rim(s: planar.Shape, d: float, part: int = 0, parts: int = 1):
+    """Edges (x0, y0, x1, y1) that bound the zone of ``s`` at distance ``d``, the zone on their left.
+
+    The work can be done in ``parts``, each of which judges the edges of a band of the
+    outline; together they give all edges.
+    """
+    raw = _raw_curve(s, d) if d > 0 and not s.is_empty else None
     if raw is None:
-        return f_area
+        own = slice(part, None, parts)
+        return s.ax[own], s.ay[own], s.bx[own], s.by[own]
     ax, ay, bx, by, own, px, py, source = raw
+    # neighbours stay together, as they are compared with their surroundings in groups
+    band = np.sort(np.array_split(np.argsort(source[own, 1], kind="stable"), parts)[part])
+    ax, ay, bx, by, own = ax[band], ay[band], bx[band], by[band], own[band]
     span = max(s.bbox[2] - s.bbox[0], s.bbox[3] - s.bbox[1]) + 2 * d
     ax, ay, bx, by, own = _shorter(ax, ay, bx, by, own, max(d / 8, span / 500))
     rim = ~_deep(ax, ay, bx, by, s, d)
@@ -336,4 +347,4 @@ def zone_area(s: planar.Shape, d: float) -> float:
     y0 = ay[ge] + a0 * (by[ge] - ay[ge])
     x1 = ax[ge] + a1 * (bx[ge] - ax[ge])
     y1 = ay[ge] + a1 * (by[ge] - ay[ge])
-    return float(0.5 * np.sum(x0 * y1 - x1 * y0))
+    return x0, y0, x1, y1

@@ -9,14 +9,14 @@ holes shrunk by ``d``. See :mod:`wildedge.functions.planar`.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wildedge.functions import kernels, planar, wkb
-from wildedge.functions.zone_area import zone_area
-from wildedge.operators.geography import GEODETIC_SRID, PLANAR_SRID, _arrow, spread
+from wildedge.functions import geodesy, kernels, planar, rings, wkb
+from wildedge.functions.zone_area import enclosed, rim
+from wildedge.operators.geography import GEODETIC_SRID, PLANAR_SRID, spread
 
 
 def _oriented_piece_rings(p: planar.Pieces):
@@ -49,119 +49,78 @@ def zone_region(s: planar.Shape, d: float):
     return polys
 
 
-_AREA_SCHEMA = T.StructType([
-    T.StructField("edition", T.StringType()),
-    T.StructField("id_polygon", T.LongType()),
-    T.StructField("tier", T.IntegerType()),
-    T.StructField("distance", T.DoubleType()),
-    T.StructField("utm_zone", T.IntegerType()),
-    T.StructField("zone_area", T.DoubleType()),
-])
+#: Bytes of an outline whose edges one task judges: about 2,000 vertices.
+RUN_BYTES = 32_000
+KEYS = ("edition", "id_polygon", "tier", "distance")
+_KEYS = "edition string, id_polygon long, tier int, distance double, "
+_EDGES = _KEYS + "utm_zone int, area double, left double, bottom double, edges binary"
+_OUTLINES = _KEYS + "utm_zone int, geom binary, zone_area double"
 
 
-def zone_areas(fuel_polys: DataFrame, distances: tuple[float, float, float],
-               srid: int = GEODETIC_SRID) -> DataFrame:
+def zone_edges(fuel_polys: DataFrame, distances: tuple[float, float, float], srid: int = GEODETIC_SRID,
+               areas_only: bool = False) -> DataFrame:
+    """The boundary of each polygon's zone at each tier, as runs of edges.
+
+    An outline gives as many rows as it has runs of about 2,000 vertices, so that those of
+    a large forest are judged in parallel. Each has the run's part of the zone's area and
+    its edges, as four rows of numbers that count from ``left`` and ``bottom``. NULL, empty
+    or unreadable outlines give one row without them.
+    """
+    tiers = F.explode(F.array(*(F.struct(F.lit(t).alias("tier"), F.lit(float(d)).alias("distance"))
+                                for t, d in enumerate(distances, start=1))))
+    runs = F.greatest(F.lit(1), F.ceil(F.length("geom") / RUN_BYTES).cast("int"))
+    src = fuel_polys.select("edition", "id_polygon", "geom", F.coalesce(runs, F.lit(1)).alias("runs"), tiers.alias("t")).select(
+        "edition", "id_polygon", "t.*", "runs", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)).alias("run"), "geom")
+    src = spread(src, "edition", "id_polygon", "tier", "run")
+
+    kinds = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in _EDGES.split(", "))])
+
+    def judge(batches):
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                found = (None,) * 5
+                outline = wkb.try_decode(row["geom"])
+                if outline is not None and not outline.is_empty:
+                    zone = None if srid == PLANAR_SRID else kernels.center_zone(outline)
+                    x, y = kernels.to_plane(outline, srid, zone)
+                    edges = rim(planar.shape(outline, x - x[0], y - y[0]), row["distance"], row["run"], row["runs"])
+                    found = (zone, enclosed(*edges), x[0], y[0], None if areas_only else np.stack(edges).tobytes())
+                rows.append((*(row[k] for k in KEYS), *found))
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+    return src.mapInArrow(judge, _EDGES)
+
+
+def zone_areas(fuel_polys: DataFrame, distances: tuple[float, float, float], srid: int = GEODETIC_SRID) -> DataFrame:
     """Area (m², overlaps counted once) of each polygon's zone at each tier.
 
-    One row per polygon and tier, spread so tiers of one large outline run in
-    parallel tasks, and integrated along the zone's boundary
-    (:mod:`wildedge.functions.zone_area`).
-    NULL, empty or unreadable outlines give NULL zone number and area.
-    Distance 0 gives the outline's own planar area.
+    NULL, empty or unreadable outlines give NULL zone number and area. Distance 0 gives the
+    outline's own planar area.
     """
-    dists = [float(d) for d in distances]
-    tiers = F.explode(F.array(*[F.struct(F.lit(t).alias("tier"), F.lit(d).alias("distance"))
-                                for t, d in enumerate(dists, start=1)]))
-    src = fuel_polys.select("edition", "id_polygon", "geom", tiers.alias("td")) \
-        .select("edition", "id_polygon", "geom", "td.tier", "td.distance")
-    src = spread(src, "edition", "id_polygon", "tier")
-    arrow_schema = pa.schema([(f.name, _arrow(f.dataType)) for f in _AREA_SCHEMA.fields])
-
-    def run(batches):
-        for b in batches:
-            out = {n: [] for n in arrow_schema.names}
-            ed = b.column("edition").to_pylist()
-            ids = b.column("id_polygon").to_pylist()
-            tier = b.column("tier").to_pylist()
-            dist = b.column("distance").to_pylist()
-            for i, g in enumerate(b.column("geom").to_pylist()):
-                o = wkb.try_decode(g)
-                zone = area = None
-                if o is not None and not o.is_empty:
-                    zone = None if srid == PLANAR_SRID else kernels.center_zone(o)
-                    x, y = kernels.to_plane(o, srid, zone)
-                    s = planar.shape(o, x - x[0], y - y[0])
-                    area = zone_area(s, dist[i])
-                out["edition"].append(ed[i])
-                out["id_polygon"].append(ids[i])
-                out["tier"].append(tier[i])
-                out["distance"].append(dist[i])
-                out["utm_zone"].append(zone)
-                out["zone_area"].append(area)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-
-    return src.mapInArrow(run, _AREA_SCHEMA)
-
-
-_OUTLINE_SCHEMA = T.StructType([
-    T.StructField("edition", T.StringType()),
-    T.StructField("id_polygon", T.LongType()),
-    T.StructField("tier", T.IntegerType()),
-    T.StructField("distance", T.DoubleType()),
-    T.StructField("utm_zone", T.IntegerType()),
-    T.StructField("zone_geom", T.BinaryType()),
-])
-
-
-def zone_outlines(fuel_polys: DataFrame, distances: tuple[float, float, float],
-                  srid: int = GEODETIC_SRID) -> DataFrame:
-    """Each polygon's zone per tier as a WKB MultiPolygon in the UTM plane.
-
-    The parts are the outline and its convex pieces, which overlap; their
-    union is the zone. Fit for drawing and intersection; summing part areas
-    overcounts (use :func:`zone_areas` for the area).
+    return zone_edges(fuel_polys, distances, srid, areas_only=True).groupBy(*KEYS).agg(
+        F.max("utm_zone").alias("utm_zone"), F.sum("area").alias("zone_area"))
+
+
+def zone_outlines(fuel_polys: DataFrame, distances: tuple[float, float, float], srid: int = GEODETIC_SRID,
+                  geodetic: bool = True) -> DataFrame:
+    """Each polygon's zone per tier as one outline without overlapping parts, and its area.
+
+    In longitude and latitude, or in the plane of ``utm_zone`` unless ``geodetic``. NULL,
+    empty or unreadable outlines give NULL. Distance 0 gives the polygon's own region.
     """
-    src = spread(fuel_polys.select("edition", "id_polygon", "geom"), "edition", "id_polygon")
-    arrow_schema = pa.schema([(f.name, _arrow(f.dataType)) for f in _OUTLINE_SCHEMA.fields])
-    dists = tuple(float(d) for d in distances)
-
-    def run(batches):
-        for b in batches:
-            out = {n: [] for n in arrow_schema.names}
-            ed = b.column("edition").to_pylist()
-            ids = b.column("id_polygon").to_pylist()
-            for i, g in enumerate(b.column("geom").to_pylist()):
-                o = wkb.try_decode(g)
-                zone = None
-                s = None
-                if o is not None and not o.is_empty:
-                    zone = None if srid == PLANAR_SRID else kernels.center_zone(o)
-                    x, y = kernels.to_plane(o, srid, zone)
-                    s = planar.shape(o, x, y)
-                for t, d in enumerate(dists, start=1):
-                    geom = None
-                    if s is not None:
-                        geom = _multipolygon(zone_region(s, d))
-                    out["edition"].append(ed[i])
-                    out["id_polygon"].append(ids[i])
-                    out["tier"].append(t)
-                    out["distance"].append(d)
-                    out["utm_zone"].append(zone)
-                    out["zone_geom"].append(geom)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-
-    return src.mapInArrow(run, _OUTLINE_SCHEMA)
-
-
-def _multipolygon(polys) -> bytes:
-    xs, ys, rs, ps = [], [], [], []
-    for rings in polys:
-        n = 0
-        for x, y in rings:
-            xs.append(np.append(x, x[0]))
-            ys.append(np.append(y, y[0]))
-            rs.append(len(x) + 1)
-            n += 1
-        ps.append(n)
-    o = wkb.Outline(np.concatenate(xs), np.concatenate(ys), np.array(rs), np.array(ps))
-    return wkb.encode(o)
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        key, zone, geom = rows[list(KEYS)].iloc[0].to_list(), rows["utm_zone"].iloc[0], None
+        edges = [np.frombuffer(e).reshape(4, -1) for e in rows["edges"] if e is not None]
+        found = rings.region(*np.concatenate(edges, axis=1)) if edges else None
+        if found is not None:
+            found.xs, found.ys = found.xs + rows["left"].iloc[0], found.ys + rows["bottom"].iloc[0]
+            if geodetic and srid != PLANAR_SRID:
+                found.xs, found.ys = geodesy.utm_inverse(found.xs, found.ys, int(zone))
+            geom = wkb.encode(found)
+        zone = None if pd.isna(zone) else int(zone)
+        area = rows["area"].sum() if edges else None
+        return pd.DataFrame([(*key, zone, geom, area)], columns=[*KEYS, "utm_zone", "geom", "zone_area"])
+
+    return zone_edges(fuel_polys, distances, srid).groupBy(*KEYS).applyInPandas(join, _OUTLINES)

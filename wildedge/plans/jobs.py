@@ -25,7 +25,7 @@ from wildedge.operators import density, intermix as mix_ops, nearest, polygons a
 from wildedge.operators.patches import patch_members, patch_summary
 from wildedge.operators.resolve import resolve_outlines
 from wildedge.operators.spatial import intersecting_pairs, outline_boxes
-from wildedge.operators.zones import zone_areas
+from wildedge.operators.zones import zone_areas, zone_outlines
 from wildedge.plans.analysis import (
     CONFIGS, OBSERVATIONS, POLYGONS, Analysis, editions_present, editions_with_duplicates)
 from wildedge.sources.config import Config, load_config, read_config_table, validate_configs
@@ -619,9 +619,15 @@ def interface_custom_config(spark, data_dir, edition=DEFAULT_EDITION, config_nam
 
 def exposure_zone_outlines(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG) -> DataFrame:
     """Each fuel polygon's three zones as WKB outlines in its UTM plane, for mapping."""
-    from wildedge.operators.zones import zone_outlines
     a = Analysis.from_tables(spark, data_dir, edition, config_name)
-    return _one(zone_outlines(a.fuel_polygons(), a.config.distances))
+    zones = zone_outlines(a.fuel_polygons(), a.config.distances, geodetic=False)
+    return zones.select("id_polygon", "tier", "distance", "utm_zone", F.col("geom").alias("zone_geom"))
+
+
+def zone_dissolved_outlines(spark, data_dir, edition=DEFAULT_EDITION, config_name=DEFAULT_CONFIG) -> DataFrame:
+    """Each fuel polygon's three zones as one outline each, in longitude and latitude, with its area."""
+    a = Analysis.from_tables(spark, data_dir, edition, config_name)
+    return zone_outlines(a.fuel_polygons(), a.config.distances).select("id_polygon", "tier", "distance", "geom", "zone_area")
 
 
 def interface_planar(observations: DataFrame, planar_polygons: DataFrame, cfg) -> DataFrame:
