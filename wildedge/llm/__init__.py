@@ -2,6 +2,7 @@
 
 Each module holds one operation over DataFrames: mixing sources, nearest
 neighbours, token counts, near-duplicates, web archives, language, threaded
-conversations, quality, licences and packing. ``jobs`` applies them to a folder
+conversations, quality, licences, packing, shared prefixes of conversations,
+spelling variants and page addresses. ``jobs`` applies them to a folder
 of Parquet tables.
 """

@@ -32,15 +32,19 @@ def levels(messages: DataFrame) -> DataFrame:
     It has depth and print, a hash of the words, and for the own and the first quoted
     words also text: deeper ones are only compared, and each message repeats them all.
     """
-    lines = F.transform(F.split("text", r"\r?\n"), lambda line: F.struct(
-        F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"[^>]", "")).alias("depth"),
+    lines = F.transform(F.split("text", r"\r?\n"), lambda line, at: F.struct(
+        F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"[^>]", "")).alias("depth"), at.alias("at"),
         F.regexp_replace(line, MARKS, "").alias("line")))
-    lines = F.filter(lines, lambda x: ~x["line"].rlike(INTRODUCES))
-    # exploded as a whole, the lines are split once and not anew for every depth
+    lines = F.array_sort(F.filter(lines, lambda x: ~x["line"].rlike(INTRODUCES)))
     rest = [c for c in messages.columns if c != "text"]
+    # exploded as a whole, the lines are split and sorted once, and not anew for every depth
     split = messages.select(*rest, F.explode_outer(F.array(lines)).alias("lines"))
-    texts = F.transform(F.array_sort(F.array_distinct("lines.depth")), lambda depth: F.struct(depth.alias("depth"), F.array_join(
-        F.transform(F.filter("lines", lambda x: x["depth"] == depth), lambda x: x["line"]), "\n").alias("text")))
+    first = F.filter(F.transform("lines", lambda x, i: F.when((i == 0) | (x["depth"] != F.get(F.col("lines.depth"), i - 1)), i + 1)),
+                     lambda i: i.isNotNull())
+    split = split.select(*rest, "lines", F.explode_outer(F.array(first)).alias("first"))
+    texts = F.transform("first", lambda i, k: F.struct(
+        F.element_at("lines", i)["depth"].alias("depth"), F.array_join(F.transform(F.slice(
+            "lines", i, F.coalesce(F.get("first", k + 1), F.size("lines") + 1) - i), lambda x: x["line"]), "\n").alias("text")))
     said = F.transform("texts", lambda x: F.struct(x["depth"].alias("depth"), fingerprint(x["text"]).alias("print"),
                                                    F.when(x["depth"] < 2, x["text"]).alias("text")))
     return split.select(*rest, F.explode_outer(F.array(texts)).alias("texts")).select(*rest, said.alias("said"))
@@ -72,9 +76,21 @@ def passages(text: Column) -> Column:
 
 
 def by_history(said: DataFrame) -> DataFrame:
-    """Parents that say, and quote in turn, what replies quote: message_id, parent_id."""
-    known = histories(said, 0).groupBy("history").agg(F.min("message_id").alias("parent_id"))
-    return histories(said, 1).join(known, "history").where("parent_id <> message_id").groupBy("message_id").agg(
+    """Parents that say, and quote in turn, what replies quote: message_id, parent_id.
+
+    Most replies quote all that their parent holds, so whole histories are looked up
+    first, one for each message, and single levels only for the replies left.
+    """
+    whole = F.col("history.end") == 1
+    known, asked = histories(said, 0), histories(said, 1)
+    found = stored(_parents(asked.where(whole), known.where(whole)), "whole")
+    return found.unionAll(_parents(asked.join(found, "message_id", "left_anti"), known))
+
+
+def _parents(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """For each message in ``asked``, the smallest other one in ``known`` with the longest of its histories."""
+    known = known.groupBy("history").agg(F.min("message_id").alias("parent_id"))
+    return asked.join(known, "history").where("parent_id <> message_id").groupBy("message_id").agg(
         F.max_by("parent_id", "length").alias("parent_id"))
 
 
