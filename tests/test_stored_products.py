@@ -42,6 +42,17 @@ def test_stored_products_belong_to_their_source(spark):
     assert len({jobs.default_target(spark, d, "products", "s2005", "default") for d in ("/a", "/a/", "/b")}) == 2
 
 
+def test_lookups_notice_changed_parameters(spark, data_root, scratch):
+    for name in ("cover_values", "polygon_geoms"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").where("edition = 's2005'").write.parquet(f"{scratch}/{name}.parquet")
+    configs = spark.read.parquet(f"{data_root}/sf0.001/wui_config.parquet").where("config_name = 'default'")
+    configs.write.parquet(f"{scratch}/wui_config.parquet")
+    assert jobs.materialized_lookup(spark, scratch).count() > 0
+    configs.withColumn("interface_min_fuel_area", F.lit(1e9)).write.mode("overwrite").parquet(f"{scratch}/wui_config.parquet")
+    spark.catalog.refreshByPath(scratch)
+    assert jobs.materialized_lookup(spark, scratch).count() == 0
+
+
 def test_only_repeated_outlines_of_the_asked_kind_fail(tables):
     obs, polys = tables
     a = Analysis(obs, polys, Config(), srid=PLANAR_SRID)

@@ -564,12 +564,15 @@ def materialized_lookup(spark, data_dir, edition=DEFAULT_EDITION, config_name=DE
 
 
 def _stored_products(spark, data_dir, edition, config_name, target) -> str:
-    """Where the products are stored; builds them only if none are."""
-    from wildedge.plans import store
+    """Where the products are stored; builds them only if none are, or if they were built with other parameters."""
+    from wildedge.plans import materialize, store
     target = target or default_target(spark, data_dir, "products", edition, config_name)
+    wanted = materialize.parameters(Analysis.from_tables(spark, data_dir, edition, config_name))
     try:
-        store.latest_commit(spark, target)
+        current = store.latest_commit(spark, target).get("parameters") == wanted
     except store.NoStoredRun:
+        current = False
+    if not current:
         wui_materialize(spark, data_dir, edition, config_name, target)
     return target
 
