@@ -121,6 +121,11 @@ def laea_forward(lon, lat, lon0: float, lat0: float) -> tuple[np.ndarray, np.nda
     return x, y
 
 
+def cylinder_forward(lon, lat) -> tuple[np.ndarray, np.ndarray]:
+    """Ellipsoidal cylindrical equal-area coordinates (m): x follows longitude alone, y latitude alone."""
+    return A_GRS80 * np.radians(np.asarray(lon, dtype=np.float64)), A_GRS80 / 2 * _q(np.sin(np.radians(lat)))
+
+
 def vincenty_distance(lon1, lat1, lon2, lat2, iterations: int = 12) -> np.ndarray:
     """Geodesic distance (m) on GRS80 between point arrays; 0 for equal points."""
     f = F_GRS80

@@ -10,6 +10,9 @@ from wildedge.sources.config import Config
 
 ROW_COLUMNS = ["edition", "id_polygon", "category", "rel_area", "ha"]
 
+# What an observation says; rows that agree in all of these repeat each other.
+OBSERVATION_COLUMNS = ("id_polygon", "id_coberturas", "atributos", "superf_por", "superf_ha")
+
 
 def _codes(values) -> list[int]:
     return [int(v) for v in values]
@@ -131,7 +134,7 @@ def repeated_observations(observations: DataFrame) -> DataFrame:
     NULL (grouping treats NULLs as one value). Needs ``loaded_at`` to count
     the distinct deliveries among the copies.
     """
-    keys = ["edition", "id_polygon", "id_coberturas", "atributos", "superf_por", "superf_ha"]
+    keys = ["edition", *OBSERVATION_COLUMNS]
     return (observations.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("loaded_at").alias("n_deliveries"))
