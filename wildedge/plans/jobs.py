@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from wildedge.functions import planar, wkb
 from wildedge.operators import cover, geography, interface as iface_ops
-from wildedge.operators import density, intermix as mix_ops, nearest, polygons as poly_ops, sweep
+from wildedge.operators import density, faults, intermix as mix_ops, nearest, polygons as poly_ops, sweep
 from wildedge.operators.patches import patch_members, patch_summary
 from wildedge.operators.resolve import resolve_outlines
 from wildedge.operators.spatial import intersecting_pairs, outline_boxes
@@ -226,6 +226,11 @@ def polygon_validation(spark, data_dir, edition=DEFAULT_EDITION, quarantine: str
     return spark.read.parquet(target).drop("edition")
 
 
+def crossing_outlines(spark, data_dir, edition=DEFAULT_EDITION) -> DataFrame:
+    """Points where an outline's rings cross or overlap, and rings in the wrong place."""
+    return _one(faults.crossing_outlines(_polys(spark, data_dir, edition)))
+
+
 def area_consistency(spark, data_dir, edition=DEFAULT_EDITION) -> DataFrame:
     """Surveyed hectares and shares against the area of the outline."""
     obs = _obs(spark, data_dir, edition).groupBy("edition", "id_polygon").agg(
