@@ -11,11 +11,10 @@ The plan is a partition-based spatial-merge join (Patel and DeWitt, SIGMOD
    are kept in the single cell holding the lower-left corner of their
    overlap, so each candidate pair appears once without a ``distinct``
    (Dittrich and Seeger, ICDE 2000).
-3. Candidates are grouped per fuel polygon into buckets whose count grows
-   with the number of cells the polygon covers, so a large forest with many
-   neighbours is spread over several tasks and no group is unbounded. Each
-   bucket row carries the fuel outline once and a bounded list of housing
-   outlines.
+3. Candidates are grouped per fuel polygon into buckets that hold a bounded
+   number of outline bytes, so a large forest with many neighbours is spread
+   over several tasks, however dense or detailed they are. Each bucket row
+   carries the fuel outline once and a bounded list of housing outlines.
 4. An Arrow kernel projects both outlines into the UTM plane of the fuel
    outline, builds its zones once per bucket and tests every housing outline
    against each tier's zone exactly.
@@ -28,7 +27,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,8 +39,10 @@ from wildedge.operators.geography import GEODETIC_SRID, PLANAR_SRID, _arrow, spr
 # few times the median outline; planar cells are in metres.
 DEFAULT_CELL_DEGREES = 0.003
 DEFAULT_CELL_METRES = 300.0
-# Candidate cells handled per bucket of one fuel polygon.
-CELLS_PER_BUCKET = 64
+# Bytes of partners' outlines handled per bucket of one polygon; one outline may exceed them.
+BUCKET_BYTES = 256 * 1024
+# Cells of one polygon whose candidates are counted off together.
+CELLS_PER_COUNT = 4096
 # Metres per degree of latitude, and of longitude at the equator, rounded
 # down so that grown boxes are never too small.
 _M_PER_DEG_LAT = 110_000.0
@@ -57,9 +59,9 @@ def default_cell(srid: int) -> float:
 
 
 def outline_boxes(polygons: DataFrame, key: str = "id_polygon") -> DataFrame:
-    """(edition, key, box) of every outline row with at least one vertex."""
+    """(edition, key, box, n_bytes) of every outline row with at least one vertex."""
     src = spread(polygons.select("edition", key, "geom"), "edition", key)
-    schema = T.StructType([src.schema["edition"], src.schema[key]] + _BOX_FIELDS)
+    schema = T.StructType([src.schema["edition"], src.schema[key]] + _BOX_FIELDS + [T.StructField("n_bytes", T.IntegerType())])
     arrow_schema = pa.schema([(f.name, _arrow(f.dataType)) for f in schema.fields])
 
     def run(batches):
@@ -72,6 +74,7 @@ def outline_boxes(polygons: DataFrame, key: str = "id_polygon") -> DataFrame:
             cols = {"edition": b.column("edition").take(idx), key: b.column(key).take(idx)}
             for n in ("xmin", "ymin", "xmax", "ymax"):
                 cols[n] = st[n].take(idx)
+            cols["n_bytes"] = pc.binary_length(b.column("geom").take(idx)).cast(pa.int32())
             yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
     return src.mapInArrow(run, schema)
@@ -109,15 +112,16 @@ def grid_candidates(left: DataFrame, right: DataFrame, left_key: str, right_key:
                     cell: float, pad: float = 0.0, extra: Column | None = None) -> DataFrame:
     """Pairs of rows whose boxes overlap (within ``pad``), each listed once.
 
-    ``left`` and ``right`` hold (edition, key, xmin, ymin, xmax, ymax). The
-    result has (edition, left_key, right_key, n_cells), ``n_cells`` being the
-    number of cells the left box covers.
+    ``left`` and ``right`` hold (edition, key, xmin, ymin, xmax, ymax, n_bytes).
+    The result has (edition, left_key, right_key, n_cells, n_bytes), ``n_cells``
+    being the number of cells the left box covers and ``n_bytes`` the size of
+    the right outline.
     """
     lc = _cells(left, cell, pad).select(
         "edition", left_key, "n_cells", "cx", "cy",
         *[F.col(n).alias("l_" + n) for n in ("xmin", "ymin", "xmax", "ymax")])
     rc = _cells(right, cell, pad).select(
-        "edition", right_key, "cx", "cy",
+        "edition", right_key, "n_bytes", "cx", "cy",
         *[F.col(n).alias("r_" + n) for n in ("xmin", "ymin", "xmax", "ymax")])
     overlap = ((F.col("l_xmin") <= F.col("r_xmax") + pad) & (F.col("r_xmin") <= F.col("l_xmax") + pad)
                & (F.col("l_ymin") <= F.col("r_ymax") + pad) & (F.col("r_ymin") <= F.col("l_ymax") + pad))
@@ -130,12 +134,20 @@ def grid_candidates(left: DataFrame, right: DataFrame, left_key: str, right_key:
     if extra is not None:
         cond = cond & extra
     return (lc.join(rc, ["edition", "cx", "cy"]).where(cond)
-            .select("edition", left_key, right_key, "n_cells"))
+            .select("edition", left_key, right_key, "n_cells", "n_bytes"))
 
 
-def _bucketed(cands: DataFrame, right_key: str) -> Column:
-    nb = F.col("n_cells") / F.lit(CELLS_PER_BUCKET) + F.lit(1)
-    return F.pmod(F.xxhash64(right_key), nb.cast("long"))
+def _bucketed(cands: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Candidates with ``bucket``: partners of one left polygon, up to ``BUCKET_BYTES`` each.
+
+    Only keys and sizes are shuffled. The partners of a polygon that covers very many cells
+    are dealt to several groups first, so that no task counts them all.
+    """
+    dealt = cands.withColumn("deal", F.pmod(F.xxhash64(right_key), (F.col("n_cells") / CELLS_PER_COUNT + 1).cast("long")))
+    so_far = Window.partitionBy("edition", left_key, "deal").orderBy(right_key).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    full = F.floor(F.sum("n_bytes").over(so_far) / BUCKET_BYTES)
+    return dealt.withColumn("bucket", F.struct("deal", full.alias("full"))).drop("deal", "n_cells", "n_bytes")
 
 
 # --------------------------------------------------------------------------
@@ -222,11 +234,10 @@ def _exposure_kernel(distances: tuple[float, ...], srid: int):
 
 def with_outlines(cands: DataFrame, fuel: DataFrame, pop: DataFrame) -> DataFrame:
     """Candidate pairs as rows of one fuel polygon and a list of housing, with all outlines."""
-    with_pop = cands.join(
+    with_pop = _bucketed(cands, "fuel_polygon", "pop_polygon").join(
         pop.withColumnsRenamed({"id_polygon": "pop_polygon", "geom": "pop_geom"}),
         ["edition", "pop_polygon"])
-    grouped = (with_pop.withColumn("bucket", _bucketed(with_pop, "pop_polygon"))
-               .groupBy("edition", "fuel_polygon", "bucket")
+    grouped = (with_pop.groupBy("edition", "fuel_polygon", "bucket")
                .agg(F.collect_list(F.struct("pop_polygon", "accum_pop_ha", "pop_geom")).alias("pops")))
     return grouped.join(
         fuel.withColumnsRenamed({"id_polygon": "fuel_polygon", "geom": "fuel_geom"}),
@@ -314,11 +325,12 @@ def intersecting_pairs(polygons: DataFrame, cell: float | None = None,
     left = ob.withColumnRenamed("id_polygon", "id_a")
     right = ob.withColumnRenamed("id_polygon", "id_b")
     cands = grid_candidates(left, right, "id_a", "id_b", cell, pad=eps,
-                            extra=F.col("id_a") < F.col("id_b")).distinct()
+                            extra=F.col("id_a") < F.col("id_b"))
+    # an id with several outline rows is a candidate once, with all of them
+    cands = cands.groupBy("edition", "id_a", "id_b").agg(F.max("n_cells").alias("n_cells"), F.sum("n_bytes").alias("n_bytes"))
     rgeo = rows.select("edition", F.col("id_polygon").alias("id_b"), F.col("geom").alias("geom_b"))
-    with_b = cands.join(rgeo, ["edition", "id_b"])
-    grouped = (with_b.withColumn("bucket", _bucketed(with_b, "id_b"))
-               .groupBy("edition", "id_a", "bucket")
+    with_b = _bucketed(cands, "id_a", "id_b").join(rgeo, ["edition", "id_b"])
+    grouped = (with_b.groupBy("edition", "id_a", "bucket")
                .agg(F.collect_list(F.struct("id_b", "geom_b")).alias("rights")))
     lgeo = rows.select("edition", F.col("id_polygon").alias("id_a"), F.col("geom").alias("geom_a"))
     work = grouped.join(lgeo, ["edition", "id_a"]).select("edition", "id_a", "geom_a", "rights")
