@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildedge.functions import kernels, planar, wkb
+from wildedge.functions.outline_sets import box_gaps, distances, outline_set
 from wildedge.operators.geography import GEODETIC_SRID, PLANAR_SRID
-from wildedge.operators.spatial import default_cell, grid_candidates, grow_boxes, outline_boxes, with_outlines
+from wildedge.operators.spatial import (
+    ROWS_AT_ONCE, default_cell, grid_candidates, grow_boxes, outline_boxes, with_outlines)
 from wildedge.storage import stored
 
 FIRST_REACH = 250.0
@@ -25,27 +27,34 @@ METRES_PER_DEGREE = 110_000.0
 DISTANCES = "edition string, fuel_polygon bigint, pop_polygon bigint, distance double"
 
 
-def _distances(srid: int):
+def _distances(srid: int, reach: float):
+    """Distances of up to ``reach``, each in the plane of the housing outline."""
     def run(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                fuel = wkb.try_decode(row["fuel_geom"])
-                planes = {}
-                pops, found = [], []
-                for pop in row["pops"]:
-                    house = wkb.try_decode(pop["pop_geom"])
-                    zone = None if srid == PLANAR_SRID else kernels.center_zone(house)
-                    if zone not in planes:
-                        planes[zone] = kernels.to_plane(fuel, srid, zone)
-                    x, y = planes[zone]
-                    hx, hy = kernels.to_plane(house, srid, zone)
-                    pops.append(pop["pop_polygon"])
-                    found.append(planar.distance(planar.shape(house, hx - hx[0], hy - hy[0]),
-                                                 planar.shape(fuel, x - hx[0], y - hy[0])))
-                yield pa.RecordBatch.from_pydict({
-                    "edition": pa.array([row["edition"]] * len(pops), pa.string()),
-                    "fuel_polygon": pa.array([row["fuel_polygon"]] * len(pops), pa.int64()),
-                    "pop_polygon": pa.array(pops, pa.int64()), "distance": pa.array(found, pa.float64())})
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                pops = rows.column("pops")
+                houses = [wkb.try_decode(g) for g in pops.flatten().field("pop_geom").to_pylist()]
+                row_of = np.repeat(np.arange(rows.num_rows), np.diff(np.asarray(pops.offsets)))
+                fuel = [wkb.try_decode(g) for g in rows.column("fuel_geom").to_pylist()]
+                zones = np.array([0 if srid == PLANAR_SRID else kernels.center_zone(o) for o in houses])
+                # a fuel outline is drawn once for each plane it is measured in
+                drawn, i = np.unique(np.stack([row_of, zones], axis=1), axis=0, return_inverse=True)
+                i, j = i.ravel(), np.arange(len(houses))
+                a = outline_set([fuel[r] for r in drawn[:, 0]], None if srid == PLANAR_SRID else drawn[:, 1])
+                b = outline_set(houses, None if srid == PLANAR_SRID else zones)
+                near = box_gaps(a, b, i, j) <= reach
+                i, j = i[near], j[near]
+                found = distances(a, b, i, j)
+                for k in np.flatnonzero(np.isnan(found)):
+                    (x, y), (hx, hy) = a.vertices(i[k]), b.vertices(j[k])
+                    found[k] = planar.distance(planar.shape(houses[j[k]], hx - hx[0], hy - hy[0]),
+                                               planar.shape(a.outlines[i[k]], x - hx[0], y - hy[0]))
+                near = found <= reach
+                yield pa.RecordBatch.from_arrays([
+                    rows.column("edition").take(row_of[j[near]]), rows.column("fuel_polygon").take(row_of[j[near]]),
+                    pops.flatten().field("pop_polygon").take(j[near]), pa.array(found[near])],
+                    names=["edition", "fuel_polygon", "pop_polygon", "distance"])
 
     return run
 
@@ -65,8 +74,7 @@ def nearest_fuel(dense_fuel: DataFrame, residential_polys: DataFrame, srid: int
     while reach < WIDEST_REACH and not rest.isEmpty():
         cell = max(default_cell(srid), reach / (1 if srid == PLANAR_SRID else METRES_PER_DEGREE))
         near = grid_candidates(grow_boxes(sources, reach, srid), rest, "fuel_polygon", "pop_polygon", cell)
-        apart = stored(with_outlines(near, fuel, pop).mapInArrow(_distances(srid), DISTANCES).where(
-            F.col("distance") <= reach), "distances")
+        apart = stored(with_outlines(near, fuel, pop).mapInArrow(_distances(srid, reach), DISTANCES), "distances")
         least = apart.groupBy(*keys).agg(F.min("distance").alias("distance_m")).where(F.col("distance_m") <= reach - TIE)
         rounds.append(stored(apart.join(least, keys).where(F.col("distance") <= F.col("distance_m") + TIE).groupBy(
             *keys, "distance_m").agg(F.min("fuel_polygon").alias("fuel_polygon")), "nearest"))
