@@ -5,6 +5,7 @@ import pytest
 
 from tests.union_area import union_area
 from wildedge.functions import geodesy, planar, wkb
+from wildedge.functions.zone_area import rims, zone_area
 from wildedge.operators import zones
 
 
@@ -44,3 +45,26 @@ def test_plane_and_back():
     x, y = np.array([2.2e5, 5e5, 7.8e5]), np.array([4.1e6, 4.6e6, 0.0])
     lon, lat = geodesy.utm_inverse(x, y, 30)
     assert np.allclose(geodesy.utm_forward(lon, lat, 30), (x, y), atol=1e-5)
+
+
+def test_zones_drawn_together_and_alone():
+    shapes = [planar.shape(o) for o in (SQUARE, CLEARING, HOOK, WAVE)]
+    for d in (0.0, 4.0, 20.0):
+        of, x0, y0, x1, y1 = rims(shapes, d)
+        together = np.bincount(of, (x0 * y1 - x1 * y0) / 2)
+        assert together == pytest.approx([union_area(zones.zone_region(s, d)) for s in shapes], rel=1e-6)
+        assert together == pytest.approx([zone_area(s, d) for s in shapes], rel=1e-9)
+
+
+def test_large_outlines_give_the_same_zones(spark, monkeypatch):
+    shapes = [SQUARE, CLEARING, HOOK]
+    frame = spark.createDataFrame([("e", i, wkb.encode(o)) for i, o in enumerate(shapes)], "edition string, id_polygon long, geom binary")
+
+    def drawn():
+        rows = zones.zone_outlines(frame, (0.0, 4.0, 20.0), srid=0).orderBy("id_polygon", "tier").collect()
+        regions = [planar.shape(wkb.try_decode(r["geom"])) for r in rows]
+        return [(len(s.rings), r["zone_area"], sum(planar.signed_area(*ring) for ring in s.rings)) for r, s in zip(rows, regions)]
+
+    small = drawn()
+    monkeypatch.setattr(zones, "SMALL_BYTES", 0)
+    assert len(small) == 9 and np.allclose(small, drawn(), rtol=1e-9)

@@ -38,23 +38,28 @@ def snapped(x: np.ndarray, y: np.ndarray, reach: float) -> np.ndarray:
     return point
 
 
-def chained(x0: np.ndarray, y0: np.ndarray, x1: np.ndarray, y1: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Rings that the edges form. Where several go on from a point, the one farthest to the left is taken."""
+def chained(x0: np.ndarray, y0: np.ndarray, x1: np.ndarray, y1: np.ndarray, group: np.ndarray) -> list[np.ndarray]:
+    """Rings that the edges form, as numbers of edges. Only edges of one group are joined.
+
+    Where several go on from a point, the one farthest to the left is taken.
+    """
     n = len(x0)
-    x, y = np.concatenate([x0, x1]), np.concatenate([y0, y1])
+    # groups are laid side by side
+    wide = 1 + max(x0.max(initial=0), x1.max(initial=0)) - min(x0.min(initial=0), x1.min(initial=0))
+    x, y = np.concatenate([x0 + group * wide, x1 + group * wide]), np.concatenate([y0, y1])
     point = snapped(x, y, SNAP)
     loose = np.flatnonzero(np.bincount(point[:n], minlength=2 * n) != np.bincount(point[n:], minlength=2 * n))
     joined = np.arange(2 * n)
     joined[loose] = loose[snapped(x[loose], y[loose], GAP)]
     point = joined[point]
     start, end = point[:n], point[n:]
-    real = start != end
-    x0, y0, x1, y1, start, end = (c[real] for c in (x0, y0, x1, y1, start, end))
-    angle = np.arctan2(y1 - y0, x1 - x0)
+    real = np.flatnonzero(start != end)
+    start, end = start[real], end[real]
+    angle = np.arctan2(y1 - y0, x1 - x0)[real]
     leaving: dict[int, list[int]] = {}
     for i, at in enumerate(start.tolist()):
         leaving.setdefault(at, []).append(i)
-    ends, angles, used = end.tolist(), angle.tolist(), np.zeros(len(start), bool)
+    ends, angles, used = end.tolist(), angle.tolist(), [False] * len(start)
     rings = []
     for first in range(len(start)):
         path, at = [], first
@@ -63,10 +68,11 @@ def chained(x0: np.ndarray, y0: np.ndarray, x1: np.ndarray, y1: np.ndarray) -> l
             path.append(at)
             onward = [i for i in leaving.get(ends[at], ()) if not used[i]]
             back = angles[at] + np.pi
-            # the first way clockwise from the way back
-            at = min(onward, key=lambda i: (back - angles[i]) % (2 * np.pi) or 2 * np.pi, default=None)
+            if len(onward) > 1:  # the first way clockwise from the way back
+                onward = [min(onward, key=lambda i: (back - angles[i]) % (2 * np.pi) or 2 * np.pi)]
+            at = onward[0] if onward else None
         if len(path) > 2:
-            rings.append((x0[path], y0[path]))
+            rings.append(real[path])
     return rings
 
 
@@ -81,10 +87,23 @@ def straightened(x: np.ndarray, y: np.ndarray, most: float = 1e-6) -> tuple[np.n
     return x[~on_line], y[~on_line]
 
 
+def regions(x0: np.ndarray, y0: np.ndarray, x1: np.ndarray, y1: np.ndarray, group: np.ndarray, n: int) -> list[Outline | None]:
+    """The regions that ``n`` groups of edges bound."""
+    found: list[list] = [[] for _ in range(n)]
+    for ring in chained(x0, y0, x1, y1, group):
+        found[group[ring[0]]].append((x0[ring], y0[ring]))
+    return [_assembled(rings) for rings in found]
+
+
 def region(x0: np.ndarray, y0: np.ndarray, x1: np.ndarray, y1: np.ndarray) -> Outline | None:
-    """The region that the edges bound, each hole with the smallest shell around it."""
+    """The region that the edges bound."""
+    return regions(x0, y0, x1, y1, np.zeros(len(x0), np.int64), 1)[0]
+
+
+def _assembled(rings: list[tuple[np.ndarray, np.ndarray]]) -> Outline | None:
+    """The region within these rings, each hole with the smallest shell around it."""
     shells, holes = [], []
-    for x, y in chained(x0, y0, x1, y1):
+    for x, y in rings:
         before = len(x) + 1
         while 3 < len(x) < before:
             before = len(x)

@@ -63,76 +63,49 @@ def _grid_pairs(a_box: np.ndarray, b_box: np.ndarray, cell: float) -> tuple[np.n
     return i[ok], j[ok]
 
 
-def _raw_curve(s: planar.Shape, d: float):
-    """Raw offset edges (ax, ay, bx, by, owner piece), the convex pieces, and for each
-    piece the part of F it comes from as centre and half length (x, y, half)."""
-    pieces_x, pieces_y, sources = [], [], []
-    ex0, ey0, ex1, ey1, own = [], [], [], [], []
+def _raw_curve(rings: list, d: float):
+    """Raw offset edges (ax, ay, bx, by, owner piece), the convex pieces, for each piece the
+    part of F it comes from as centre and half length (x, y, half), and the number of its ring."""
     k = 6
-    base = 0
-    for x, y in s.rings:
-        n = len(x)
-        if n < 2:
-            continue
-        x2, y2 = planar._next(x), planar._next(y)
-        dx, dy = x2 - x, y2 - y
-        ln = np.hypot(dx, dy)
-        keep = ln > 0
-        x, y, x2, y2, dx, dy, ln = x[keep], y[keep], x2[keep], y2[keep], dx[keep], dy[keep], ln[keep]
-        m = len(x)
-        if m < 2:
-            continue
-        ux, uy = dx / ln, dy / ln
-        nx, ny = uy, -ux
-        # rectangles, counter-clockwise: P1, P0, P0 + d n, P1 + d n
-        rx = np.stack([x2, x, x + d * nx, x2 + d * nx], axis=1)
-        ry = np.stack([y2, y, y + d * ny, y2 + d * ny], axis=1)
-        rect_id = base + np.arange(m)
-        pieces_x.append(np.concatenate([rx, np.repeat(rx[:, -1:], k - 4, axis=1)], axis=1))
-        pieces_y.append(np.concatenate([ry, np.repeat(ry[:, -1:], k - 4, axis=1)], axis=1))
-        sources.append(np.stack([(x + x2) / 2, (y + y2) / 2, ln / 2], axis=1))
-        base += m
-        # outer sides
-        ex0.append(x + d * nx); ey0.append(y + d * ny)
-        ex1.append(x2 + d * nx); ey1.append(y2 + d * ny); own.append(rect_id)
-        # corners: vertex i joins edge i-1 and edge i
-        pux, puy = planar._prev(ux), planar._prev(uy)
-        cr = pux * uy - puy * ux
-        dt = pux * ux + puy * uy
-        turn = np.arctan2(cr, dt)
-        prev_rect = planar._prev(rect_id)
-        convex = turn > 0
-        concave = (turn < 0) | ((turn == 0) & (dt < 0))
-        if np.any(concave):
-            c = np.nonzero(concave)[0]
-            # end of the previous rectangle, then start of this one
-            ex0.append(x[c] + d * planar._prev(nx)[c]); ey0.append(y[c] + d * planar._prev(ny)[c])
-            ex1.append(x[c]); ey1.append(y[c]); own.append(prev_rect[c])
-            ex0.append(x[c]); ey0.append(y[c])
-            ex1.append(x[c] + d * nx[c]); ey1.append(y[c] + d * ny[c]); own.append(rect_id[c])
-        if np.any(convex):
-            c = np.nonzero(convex)[0]
-            mm = planar.fan_chords(turn[c])
-            a0 = np.arctan2(-pux[c], puy[c])
-            steps = np.arange(k - 1)[None, :]
-            frac = np.minimum(steps, mm[:, None]) / mm[:, None]
-            ang = a0[:, None] + frac * turn[c][:, None]
-            ax = x[c][:, None] + d * np.cos(ang)
-            ay = y[c][:, None] + d * np.sin(ang)
-            fan_id = base + np.arange(len(c))
-            pieces_x.append(np.concatenate([x[c][:, None], ax], axis=1))
-            pieces_y.append(np.concatenate([y[c][:, None], ay], axis=1))
-            sources.append(np.stack([x[c], y[c], np.zeros(len(c))], axis=1))
-            base += len(c)
-            for q in range(k - 2):
-                live = q < mm
-                ex0.append(ax[live, q]); ey0.append(ay[live, q])
-                ex1.append(ax[live, q + 1]); ey1.append(ay[live, q + 1]); own.append(fan_id[live])
-    if not pieces_x:
+    number = [r for r, (x, _) in enumerate(rings) if len(x) > 1]
+    if not number:
         return None
-    px, py = np.concatenate(pieces_x), np.concatenate(pieces_y)
-    return (np.concatenate(ex0), np.concatenate(ey0), np.concatenate(ex1), np.concatenate(ey1),
-            np.concatenate(own), px, py, np.concatenate(sources))
+    x, y = (np.concatenate([rings[r][c] for r in number]) for c in (0, 1))
+    size = np.array([len(rings[r][0]) for r in number])
+    last = np.cumsum(size) - 1
+    after, before = np.arange(len(x)) + 1, np.arange(len(x)) - 1
+    after[last], before[last - size + 1] = last - size + 1, last
+    ring = np.repeat(number, size)
+    x2, y2 = x[after], y[after]
+    ln = np.hypot(x2 - x, y2 - y)
+    ux, uy = (x2 - x) / ln, (y2 - y) / ln
+    nx, ny = uy, -ux
+    # rectangles, counter-clockwise: P1, P0, P0 + d n, P1 + d n
+    rx = np.stack([x2, x, x + d * nx, x2 + d * nx], axis=1)
+    ry = np.stack([y2, y, y + d * ny, y2 + d * ny], axis=1)
+    rect_id = np.arange(len(x))
+    # corners: vertex i joins edge i-1 and edge i
+    pux, puy = ux[before], uy[before]
+    dt = pux * ux + puy * uy
+    turn = np.arctan2(pux * uy - puy * ux, dt)
+    # raw edges: outer sides, and at concave corners the end of the previous rectangle, then the start of this one
+    c = np.nonzero((turn < 0) | ((turn == 0) & (dt < 0)))[0]
+    ex0, ey0 = [rx[:, 2], x[c] + d * nx[before[c]], x[c]], [ry[:, 2], y[c] + d * ny[before[c]], y[c]]
+    ex1, ey1 = [rx[:, 3], x[c], x[c] + d * nx[c]], [ry[:, 3], y[c], y[c] + d * ny[c]]
+    own = [rect_id, before[c], c]
+    c = np.nonzero(turn > 0)[0]
+    mm = planar.fan_chords(turn[c])
+    frac = np.minimum(np.arange(k - 1)[None, :], mm[:, None]) / mm[:, None]
+    ang = np.arctan2(-pux[c], puy[c])[:, None] + frac * turn[c][:, None]
+    ax, ay = x[c][:, None] + d * np.cos(ang), y[c][:, None] + d * np.sin(ang)
+    for q in range(k - 2):
+        live = q < mm
+        ex0.append(ax[live, q]); ey0.append(ay[live, q])
+        ex1.append(ax[live, q + 1]); ey1.append(ay[live, q + 1]); own.append(len(x) + np.nonzero(live)[0])
+    px = np.concatenate([np.concatenate([rx, np.repeat(rx[:, -1:], k - 4, axis=1)], axis=1), np.concatenate([x[c][:, None], ax], axis=1)])
+    py = np.concatenate([np.concatenate([ry, np.repeat(ry[:, -1:], k - 4, axis=1)], axis=1), np.concatenate([y[c][:, None], ay], axis=1)])
+    source = np.concatenate([np.stack([(x + x2) / 2, (y + y2) / 2, ln / 2], axis=1), np.stack([x[c], y[c], np.zeros(len(c))], axis=1)])
+    return (*(np.concatenate(part) for part in (ex0, ey0, ex1, ey1, own)), px, py, source, np.concatenate([ring, ring[c]]))
 
 
 def _inside_f(qx: np.ndarray, qy: np.ndarray, s: planar.Shape) -> np.ndarray:
@@ -273,11 +246,11 @@ def rim(s: planar.Shape, d: float, part: int = 0, parts: int = 1):
     The work can be done in ``parts``, each of which judges the edges of a band of the
     outline; together they give all edges.
     """
-    raw = _raw_curve(s, d) if d > 0 and not s.is_empty else None
+    raw = _raw_curve(s.rings, d) if d > 0 and not s.is_empty else None
     if raw is None:
         own = slice(part, None, parts)
         return s.ax[own], s.ay[own], s.bx[own], s.by[own]
-    ax, ay, bx, by, own, px, py, source = raw
+    ax, ay, bx, by, own, px, py, source, _ = raw
     # neighbours stay together, as they are compared with their surroundings in groups
     band = np.sort(np.array_split(np.argsort(source[own, 1], kind="stable"), parts)[part])
     ax, ay, bx, by, own = ax[band], ay[band], bx[band], by[band], own[band]
@@ -295,26 +268,40 @@ def rim(s: planar.Shape, d: float, part: int = 0, parts: int = 1):
         held[e_[ok & (p_ != own[e_]) & (t0 <= 0) & (t1 >= 1)]] = True
     ax, ay, bx, by, own = ax[~held], ay[~held], bx[~held], by[~held], own[~held]
     ne = len(ax)
+    e_box = _boxes(ax, ay, bx, by, 2 * _SHIFT)
+    f_box = _boxes(s.ax, s.ay, s.bx, s.by)
+    sizes = [float(np.median(box[:, 2:] - box[:, :2])) for box in (e_box, f_box) if len(box)]
+    crossed = _grid_pairs(e_box, f_box, max(*sizes, span / 2000, 1e-9))
+    return _uncovered(ax, ay, bx, by, own, px, py, _near_pieces(e_box, px, py, source, d), (s.ax, s.ay, s.bx, s.by), crossed,
+                      lambda e, x, y: _inside_f(x, y, s))[1:]
+
+
+def _boxes(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray, pad: float = 0.0) -> np.ndarray:
+    return np.stack([np.minimum(ax, bx) - pad, np.minimum(ay, by) - pad, np.maximum(ax, bx) + pad, np.maximum(ay, by) + pad], 1)
+
+
+def _uncovered(ax, ay, bx, by, own, px, py, near, outline, crossed, inside):
+    """The parts of raw edges that nothing of the zone covers: number of the edge, x0, y0, x1, y1.
+
+    ``near`` gives pairs (edge, piece) that may meet, ``crossed`` those of raw edges and edges of
+    the ``outline``; ``inside`` tells which points on given raw edges lie in F.
+    """
+    ne = len(ax)
+    (fax, fay, fbx, fby), (ci, fj) = outline, crossed
     # integrate the raw edges, test coverage on copies shifted to their right
     cax, cay, cbx, cby = _right(ax, ay, bx, by)
-    e_box = np.stack([np.minimum(ax, bx) - 2 * _SHIFT, np.minimum(ay, by) - 2 * _SHIFT,
-                      np.maximum(ax, bx) + 2 * _SHIFT, np.maximum(ay, by) + 2 * _SHIFT], 1)
     iv_e, iv_0, iv_1 = [], [], []
     # coverage by convex pieces: one open interval per (edge, piece)
-    for e_, p_ in _near_pieces(e_box, px, py, source, d):
+    for e_, p_ in near:
         sel = p_ != own[e_]
         e_, p_ = e_[sel], p_[sel]
         t0, t1, ok = _inside_piece(cax[e_], cay[e_], cbx[e_], cby[e_], px[p_], py[p_])
         iv_e.append(e_[ok]); iv_0.append(t0[ok]); iv_1.append(t1[ok])
     # coverage by F: split at crossings with F's edges, test midpoints
-    f_box = np.stack([np.minimum(s.ax, s.bx), np.minimum(s.ay, s.by),
-                      np.maximum(s.ax, s.bx), np.maximum(s.ay, s.by)], 1)
-    sizes = [float(np.median(box[:, 2:] - box[:, :2])) for box in (e_box, f_box) if len(box)]
-    ci, fj = _grid_pairs(e_box, f_box, max(*sizes, span / 2000, 1e-9))
     rx, ry = cbx[ci] - cax[ci], cby[ci] - cay[ci]
-    qx, qy = s.bx[fj] - s.ax[fj], s.by[fj] - s.ay[fj]
+    qx, qy = fbx[fj] - fax[fj], fby[fj] - fay[fj]
     den = rx * qy - ry * qx
-    wx, wy = s.ax[fj] - cax[ci], s.ay[fj] - cay[ci]
+    wx, wy = fax[fj] - cax[ci], fay[fj] - cay[ci]
     with np.errstate(divide="ignore", invalid="ignore"):
         t = (wx * qy - wy * qx) / den
         u = (wx * ry - wy * rx) / den
@@ -328,8 +315,8 @@ def rim(s: planar.Shape, d: float, part: int = 0, parts: int = 1):
     span = s_1 > s_0
     s_e, s_0, s_1 = s_e[span], s_0[span], s_1[span]
     tm = 0.5 * (s_0 + s_1)
-    inside = _inside_f(cax[s_e] + tm * (cbx[s_e] - cax[s_e]), cay[s_e] + tm * (cby[s_e] - cay[s_e]), s)
-    iv_e.append(s_e[inside]); iv_0.append(s_0[inside]); iv_1.append(s_1[inside])
+    held = inside(s_e, cax[s_e] + tm * (cbx[s_e] - cax[s_e]), cay[s_e] + tm * (cby[s_e] - cay[s_e]))
+    iv_e.append(s_e[held]); iv_0.append(s_0[held]); iv_1.append(s_1[held])
     # merge covered intervals per edge; sentinels bound each edge to [0, 1]
     E = np.concatenate(iv_e + [np.arange(ne), np.arange(ne)])
     T0 = np.concatenate(iv_0 + [np.full(ne, -1.0), np.full(ne, 1.0)])
@@ -347,4 +334,49 @@ def rim(s: planar.Shape, d: float, part: int = 0, parts: int = 1):
     y0 = ay[ge] + a0 * (by[ge] - ay[ge])
     x1 = ax[ge] + a1 * (bx[ge] - ax[ge])
     y1 = ay[ge] + a1 * (by[ge] - ay[ge])
-    return x0, y0, x1, y1
+    return ge, x0, y0, x1, y1
+
+
+def rims(shapes: list[planar.Shape], d: float):
+    """The edges that bound the zones of many small outlines: number of the outline, x0, y0, x1, y1.
+
+    Each raw edge is compared with everything of its own outline, for all outlines at once.
+    """
+    outline = tuple(np.concatenate([getattr(s, c) for s in shapes]) for c in ("ax", "ay", "bx", "by"))
+    f_start = np.concatenate([[0], np.cumsum([len(s.ax) for s in shapes])])
+    raw = _raw_curve([ring for s in shapes for ring in s.rings], d) if d > 0 else None
+    if raw is None:
+        return np.repeat(np.arange(len(shapes)), np.diff(f_start)), *outline
+    ax, ay, bx, by, own, px, py, _, ring = raw
+    of_piece = np.repeat(np.arange(len(shapes)), [len(s.rings) for s in shapes])[ring]
+    of_edge = of_piece[own]
+    order = np.argsort(of_piece, kind="stable")
+    p_start = np.searchsorted(of_piece[order], np.arange(len(shapes) + 1))
+    e_box, p_box = _boxes(ax, ay, bx, by, 2 * _SHIFT), _boxes(px.min(1), py.min(1), px.max(1), py.max(1))
+    e, p = _each(of_edge, p_start)
+    p = order[p]
+    meet = _overlap(e_box, p_box, e, p)
+    ci, fj = _each(of_edge, f_start)
+    cross = _overlap(e_box, _boxes(*outline), ci, fj)
+
+    def inside(edge, x, y):
+        q, f = _each(of_edge[edge], f_start)
+        fax, fay, fbx, fby = (c[f] for c in outline)
+        straddle = (fay > y[q]) != (fby > y[q])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            hit = straddle & (x[q] < fax + (y[q] - fay) * (fbx - fax) / (fby - fay))
+        return np.bincount(q[hit], minlength=len(edge)) % 2 == 1
+
+    edge, *ends = _uncovered(ax, ay, bx, by, own, px, py, [(e[meet], p[meet])], outline, (ci[cross], fj[cross]), inside)
+    return of_edge[edge], *ends
+
+
+def _each(group: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of every item with each member of its group; group ``g`` has those from ``start[g]`` to ``start[g + 1]``."""
+    n = (start[1:] - start[:-1])[group]
+    item = np.repeat(np.arange(len(group)), n)
+    return item, np.arange(len(item)) + np.repeat(start[group] - np.cumsum(n) + n, n)
+
+
+def _overlap(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    return (a[i, 0] <= b[j, 2]) & (b[j, 0] <= a[i, 2]) & (a[i, 1] <= b[j, 3]) & (b[j, 1] <= a[i, 3])
