@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.union_area import union_area
 from wildedge.functions import geodesy, planar, wkb
@@ -68,3 +69,10 @@ def test_large_outlines_give_the_same_zones(spark, monkeypatch):
     small = drawn()
     monkeypatch.setattr(zones, "SMALL_BYTES", 0)
     assert len(small) == 9 and np.allclose(small, drawn(), rtol=1e-9)
+
+
+def test_small_zones_are_drawn_in_several_tasks(spark):
+    frame = spark.createDataFrame([("e", i, wkb.encode(SQUARE)) for i in range(64)], "edition string, id_polygon long, geom binary")
+    joined = frame.join(frame.select("edition", "id_polygon").hint("merge"), ["edition", "id_polygon"])  # dealt by its keys
+    drawn = zones.small_zones(joined, (0.0, 4.0, 20.0), srid=0, areas_only=True)
+    assert drawn.select(F.spark_partition_id()).distinct().count() > 1

@@ -24,9 +24,11 @@ def snapped(x: np.ndarray, y: np.ndarray, reach: float) -> np.ndarray:
     point = np.arange(len(x))
     for shift in (0.0, 0.5):
         for other in (0.0, 0.5):
-            cell = np.floor(np.stack([x / (2 * reach) + shift, y / (2 * reach) + other], axis=1)).astype("int64")
-            _, cell = np.unique(cell, axis=0, return_inverse=True)
-            cell = cell.ravel()
+            column, row = np.floor(x / (2 * reach) + shift), np.floor(y / (2 * reach) + other)
+            order = np.lexsort((row, column))
+            column, row = column[order], row[order]
+            cell = np.zeros(len(x), np.int64)
+            cell[order[1:]] = np.cumsum((column[1:] != column[:-1]) | (row[1:] != row[:-1]))
             while True:  # a cell's positions take its smallest point, and so do all others of their points
                 least = np.full(cell.max(initial=-1) + 1, len(x))
                 np.minimum.at(least, cell, point)

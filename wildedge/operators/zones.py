@@ -99,7 +99,8 @@ def small_zones(fuel_polys: DataFrame, distances: tuple[float, float, float], sr
                         pa.array([float(d)] * rows.num_rows), pa.array(utm, pa.int32()), pa.array(geoms, pa.binary()),
                         pa.array(area, pa.float64())], schema=schema)
 
-    return spread(fuel_polys.select("edition", "id_polygon", "geom"), "edition", "id_polygon").mapInArrow(draw, _OUTLINES)
+    rows = spread(fuel_polys.select("edition", "id_polygon", "geom"), "edition", "id_polygon", merge=False)
+    return rows.mapInArrow(draw, _OUTLINES)
 
 
 def _edges(shapes: list[planar.Shape], alone: list[int], d: float) -> list[np.ndarray]:
@@ -146,7 +147,7 @@ def zone_edges(fuel_polys: DataFrame, distances: tuple[float, float, float], sri
     runs = F.greatest(F.lit(1), F.ceil(F.length("geom") / RUN_BYTES).cast("int"))
     src = fuel_polys.select("edition", "id_polygon", "geom", F.coalesce(runs, F.lit(1)).alias("runs"), tiers.alias("t")).select(
         "edition", "id_polygon", "t.*", "runs", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)).alias("run"), "geom")
-    src = spread(src, "edition", "id_polygon", "tier", "run")
+    src = spread(src, "edition", "id_polygon", "tier", "run", merge=False)
 
     schema = _arrow_schema(_EDGES)
 
