@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.union_area import union_area
 from wildedge.functions import geodesy, planar, wkb
-from wildedge.functions.zone_area import rims, zone_area
+from wildedge.functions.zone_area import _nearest_pieces, rims, zone_area
 from wildedge.operators import zones
 
 
@@ -76,3 +76,14 @@ def test_small_zones_are_drawn_in_several_tasks(spark):
     joined = frame.join(frame.select("edition", "id_polygon").hint("merge"), ["edition", "id_polygon"])  # dealt by its keys
     drawn = zones.small_zones(joined, (0.0, 4.0, 20.0), srid=0, areas_only=True)
     assert drawn.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_nearest_pieces_come_from_the_nearest_parts():
+    rng = np.random.default_rng(1)
+    low, source = rng.uniform(0, 100, (300, 2)), np.column_stack([rng.uniform(0, 100, (500, 2)), rng.uniform(0, 0.2, 500)])
+    boxes = np.column_stack([low, low + 0.1])
+    gap = np.hypot(*((low + 0.05)[:, None] - source[:, :2]).T).T - source[:, 2]
+    found = np.full(len(boxes), np.inf)
+    for e, p in _nearest_pieces(boxes, source, 8):
+        np.minimum.at(found, e, gap[e, p])
+    assert np.allclose(found, gap.min(axis=1))

@@ -177,30 +177,58 @@ def _deep(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray, s: pla
     return out
 
 
-def _near_pieces(e_box: np.ndarray, px: np.ndarray, py: np.ndarray, source: np.ndarray, d: float,
-                 nearest: int | None = None):
+def _near_pieces(e_box: np.ndarray, px: np.ndarray, py: np.ndarray, source: np.ndarray, d: float):
     """Pairs (edge, piece) that may meet, for a bounded number of edges at a time.
 
     A piece reaches no farther than ``d`` from the part of F it comes from.
     """
-    p_box = np.stack([px.min(1), py.min(1), px.max(1), py.max(1)], 1)
-    for c in range(0, len(e_box), _CHUNK):
-        box = e_box[c:c + _CHUNK]
-        low, high = box[:, :2].min(axis=0), box[:, 2:].max(axis=0)
+    p_box = _boxes(px.min(1), py.min(1), px.max(1), py.max(1))
+    for e, near, gap, half in _source_gaps(e_box, source, lambda far, radius: far <= radius + d * (1 + 1e-9)):
+        i, j = np.nonzero(gap <= (half[:, None] + source[near, 2] + d * (1 + 1e-9)) ** 2)
+        i, p = e[i], near[j]
+        meet = _overlap(e_box, p_box, i, p)
+        yield i[meet], p[meet]
+
+
+def _nearest_pieces(e_box: np.ndarray, source: np.ndarray, most: int):
+    """Pairs (edge, piece) of each edge and up to ``most`` pieces from the nearest parts of F.
+
+    Of neighbouring edges, only parts of F that can be the nearest to one of them are looked at.
+    """
+    for e, near, gap, _ in _source_gaps(e_box, source, lambda far, radius: far <= far.min() + 2 * radius + 1e-9):
+        if len(near) > most:
+            few = np.argpartition(gap, most, axis=1)[:, :most]
+            yield np.repeat(e, most), near[few.ravel()]
+        else:
+            yield np.repeat(e, len(near)), np.tile(near, len(e))
+
+
+def _source_gaps(e_box: np.ndarray, source: np.ndarray, wanted):
+    """Groups of neighbouring edges, the pieces ``wanted`` for them, their squared distances and the edges' half lengths.
+
+    ``wanted`` is asked with the distance of all parts of F from the group's centre, and its radius.
+    """
+    mid, half = (e_box[:, :2] + e_box[:, 2:]) / 2, np.hypot(*(e_box[:, 2:] - e_box[:, :2]).T) / 2
+    order = _neighbours_together(mid)
+    for c in range(0, len(order), _CHUNK):
+        e = order[c:c + _CHUNK]
+        low, high = e_box[e, :2].min(axis=0), e_box[e, 2:].max(axis=0)
         centre, radius = (low + high) / 2, np.hypot(*(high - low)) / 2
-        near = np.nonzero(np.hypot(*(source[:, :2] - centre).T) <= source[:, 2] + radius + d * (1 + 1e-9))[0]
-        mid, half = (box[:, :2] + box[:, 2:]) / 2, np.hypot(*(box[:, 2:] - box[:, :2]).T) / 2
-        gap = (mid[:, :1] - source[near, 0]) ** 2 + (mid[:, 1:] - source[near, 1]) ** 2
-        meet = gap <= (half[:, None] + source[near, 2] + d * (1 + 1e-9)) ** 2
-        for k, side in ((0, 2), (1, 3)):
-            meet &= (box[:, k, None] <= p_box[near, side]) & (box[:, side, None] >= p_box[near, k])
-        if nearest is not None and len(near) > nearest:
-            few = np.argpartition(np.where(meet, gap, np.inf), nearest, axis=1)[:, :nearest]
-            best = np.zeros_like(meet)
-            np.put_along_axis(best, few, True, axis=1)
-            meet &= best
-        e, p = np.nonzero(meet)
-        yield e + c, near[p]
+        near = np.flatnonzero(wanted(np.hypot(source[:, 0] - centre[0], source[:, 1] - centre[1]) - source[:, 2], radius))
+        gap = (mid[e, :1] - source[near, 0]) ** 2
+        gap += (mid[e, 1:] - source[near, 1]) ** 2
+        yield e, near, gap, half[e]
+
+
+def _neighbours_together(points: np.ndarray) -> np.ndarray:
+    """An order of points in which neighbours mostly follow one another (Morton order)."""
+    if not len(points):
+        return np.zeros(0, np.int64)
+    low = points.min(axis=0)
+    code = ((points - low) / max(float((points.max(axis=0) - low).max()), 1e-9) * 65535).astype(np.int64)
+    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+        code = (code | code << shift) & mask
+    return np.argsort(code[:, 0] | code[:, 1] << 1, kind="stable")
 
 
 def _right(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray):
@@ -263,7 +291,7 @@ def rim(s: planar.Shape, d: float, part: int = 0, parts: int = 1):
     e_box = np.stack([np.minimum(ax, bx), np.minimum(ay, by), np.maximum(ax, bx), np.maximum(ay, by)], 1)
     ends = _right(ax, ay, bx, by)
     held = np.zeros(ne, dtype=bool)
-    for e_, p_ in _near_pieces(e_box, px, py, source, d, nearest=8):
+    for e_, p_ in _nearest_pieces(e_box, source, 8):
         t0, t1, ok = _inside_piece(*(c[e_] for c in ends), px[p_], py[p_])
         held[e_[ok & (p_ != own[e_]) & (t0 <= 0) & (t1 >= 1)]] = True
     ax, ay, bx, by, own = ax[~held], ay[~held], bx[~held], by[~held], own[~held]
