@@ -1,11 +1,13 @@
 """Exposure under other parameter sets, deliveries and fuel treatments, on the golden case."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.fixture_a import frames
 from wildedge.operators import interface as iface_ops, sweep
 from wildedge.operators.geography import PLANAR_SRID
 from wildedge.operators.polygons import DuplicateOutlineError
+from wildedge.operators.spatial import exposure_pairs
 from wildedge.plans.analysis import Analysis
 from wildedge.sources.config import Config
 
@@ -69,3 +71,17 @@ def test_classes_changed_by_a_delivery(spark):
     assert {(r.id_polygon, r.exposure_before, r.exposure_after) for r in changed} == {
         (2, 3, 1), (3, None, 2), (4, None, 3), (6, None, 3)}
     assert iface_ops.changed_classes(after, after).isEmpty()
+
+
+def test_one_join_gives_the_classes_before_and_after_a_delivery(spark, monkeypatch):
+    obs, polys = frames(spark)
+    joins = []
+    monkeypatch.setattr(sweep, "exposure_pairs", lambda *args: joins.append(1) or exposure_pairs(*args))
+
+    def changed(late):
+        early = ~F.col("id_polygon").isin(late)
+        return {(r.id_polygon, r.exposure_before, r.exposure_after)
+                for r in sweep.changed_by_deliveries(obs, polys, Config(), early, PLANAR_SRID).collect()}
+
+    assert changed([1]) == {(2, 3, 1), (3, None, 2), (4, None, 3), (6, None, 3)}
+    assert changed([-1]) == set() and len(joins) == 2

@@ -24,17 +24,21 @@ def _positions(conditions: Sequence[Column]) -> Column:
     return F.array_compact(F.array(*(F.when(c, F.lit(i)) for i, c in enumerate(conditions))))
 
 
-def memberships(observations: DataFrame, configs: Sequence[Config]) -> DataFrame:
+def memberships(observations: DataFrame, configs: Sequence[Config], counted: Sequence[Column] | None = None) -> DataFrame:
     """Positions of the sets under which each polygon is fuel, dense fuel and housing.
 
     One scan and one aggregate serve all sets. Columns ``fuel``, ``dense`` and
-    ``housing`` are arrays of positions in ``configs``.
+    ``housing`` are arrays of positions in ``configs``. ``counted`` tells for each set
+    which observations count, by default all.
     """
-    rows = observations.select(*KEYS, "id_coberturas", attribute_code(F.col("atributos")).alias("code"), "superf_por")
+    counted = counted or [F.lit(True)] * len(configs)
+    rows = observations.select(*KEYS, "id_coberturas", attribute_code(F.col("atributos")).alias("code"), "superf_por",
+                               *(c.alias(f"counted{i}") for i, c in enumerate(counted)))
     sums = []
     for i, cfg in enumerate(configs):
         is_fuel = F.col("id_coberturas").isin(list(cfg.fuel_cover_ids)) if cfg.fuel_cover_ids else F.lit(False)
         is_pop = F.col("code").isin(list(cfg.residential_attr_ids)) if cfg.residential_attr_ids else F.lit(False)
+        is_fuel, is_pop = is_fuel & F.col(f"counted{i}"), is_pop & F.col(f"counted{i}")
         sums += [F.count_if(is_fuel).alias(f"fuel{i}"), F.count_if(is_pop).alias(f"pop{i}"),
                  F.sum(F.when(is_fuel, F.col("superf_por"))).alias(f"share{i}")]
     dense = [F.lit(False) if cfg.interface_min_fuel_area is None else F.col(f"share{i}") >= cfg.interface_min_fuel_area
@@ -73,6 +77,23 @@ def exposure_classes(members: DataFrame, polygons: DataFrame, configs: Sequence[
         F.min("class").alias("prevalent_exposure"))
 
 
+def changed_by_deliveries(observations: DataFrame, polygons: DataFrame, cfg: Config, early: Column,
+                          srid: int = GEODETIC_SRID) -> DataFrame:
+    """Polygons whose exposure class from ``early`` rows alone differs from that of all rows; NULL where unexposed.
+
+    An outline is the same before and after, so one spatial join serves both.
+    """
+    before, both = 0, [cfg, cfg]
+    members = memberships(observations, both, [early, F.lit(True)])
+    late = polygons.where(~F.coalesce(early, F.lit(False))).select(*KEYS).distinct().withColumn("late", F.lit(True))
+    members = members.join(late, KEYS, "left").select(*KEYS, *(
+        F.when(F.col("late"), F.array_remove(kind, before)).otherwise(F.col(kind)).alias(kind) for kind in ("fuel", "dense", "housing")))
+    found = exposure_classes(members, polygons, both, srid).groupBy(*KEYS).agg(*(
+        F.max(F.when(F.col("config") == i, F.col("prevalent_exposure"))).alias(name)
+        for i, name in enumerate(("exposure_before", "exposure_after"))))
+    return found.where(~F.col("exposure_before").eqNullSafe(F.col("exposure_after")))
+
+
 def classes_side_by_side(members: DataFrame, polygons: DataFrame, classes: DataFrame,
                          configs: Sequence[Config]) -> DataFrame:
     """One row per polygon that is housing under some set, with its class under every set.
