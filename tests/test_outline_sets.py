@@ -41,3 +41,10 @@ def test_pairs_follow_the_zones_themselves():
     rows = np.repeat(np.arange(len(fuel)), len(houses))
     i, j, tier = spatial._reached([wkb.encode(o) for o in fuel], [wkb.encode(h) for h in houses] * len(fuel), rows, distances, PLANAR_SRID)
     assert {(f, h % len(houses), t) for f, h, t in zip(i.tolist(), j.tolist(), tier.tolist())} == want
+
+
+def test_pairs_straight_out_from_an_edge_need_no_zone(monkeypatch):
+    monkeypatch.setattr(planar, "Zone", None)
+    fuel, house = box_outline((0, 0, 50, 50)), star(61.5, 25, 2, 8)
+    found = spatial._reached([wkb.encode(fuel)], [wkb.encode(house)], np.zeros(1, int), (10.0, 30.0), PLANAR_SRID)
+    assert [c.tolist() for c in found] == [[0, 0], [0, 0], [0, 1]]  # 9.5 m away

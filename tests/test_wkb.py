@@ -1,6 +1,7 @@
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wildedge.functions import wkb
@@ -45,3 +46,15 @@ def test_try_decode_never_raises():
         assert wkb.try_decode(junk) is None
     with pytest.raises(wkb.WKBError):
         wkb.decode(b"\x02")
+
+
+def test_many_outlines_are_read_as_each_alone():
+    a, holed = box_outline((0, 0, 10, 10)), box_outline((0, 0, 9, 9), (2, 2, 4, 4))
+    good = wkb.encode(a)
+    geoms = [good, None, wkb.encode(a, big_endian=True), good[:-1], b"", wkb.encode(holed), good + b"\x00", good]
+    for g, o in zip(geoms[1:], wkb.try_decode_all(pa.array(geoms).slice(1)), strict=True):
+        one = wkb.try_decode(g)
+        assert (o is None) == (one is None)
+        if o is not None:
+            assert all(np.array_equal(getattr(o, c), getattr(one, c)) for c in ("xs", "ys", "ring_sizes", "part_sizes"))
+    assert wkb.try_decode_all([]) == [] and wkb.try_decode_all([None]) == [None]
