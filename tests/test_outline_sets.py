@@ -48,3 +48,21 @@ def test_pairs_straight_out_from_an_edge_need_no_zone(monkeypatch):
     fuel, house = box_outline((0, 0, 50, 50)), star(61.5, 25, 2, 8)
     found = spatial._reached([wkb.encode(fuel)], [wkb.encode(house)], np.zeros(1, int), (10.0, 30.0), PLANAR_SRID)
     assert [c.tolist() for c in found] == [[0, 0], [0, 0], [0, 1]]  # 9.5 m away
+
+
+def test_corners_of_zones_are_tested_together(monkeypatch):
+    """Houses around corners, where chords cut the zone: the same as from the zone of each outline, without drawing it."""
+    rng = np.random.default_rng(5)
+    clearing = box_outline((0, 0, 90, 90), (10, 10, 80, 80))
+    xs, ys = (c.reshape(2, -1)[:, ::-1].ravel() for c in (clearing.xs, clearing.ys))
+    turned = wkb.Outline(xs, ys, clearing.ring_sizes, clearing.part_sizes)
+    twice = wkb.Outline(np.repeat(clearing.xs, 2), np.repeat(clearing.ys, 2), 2 * clearing.ring_sizes, clearing.part_sizes)
+    fuel = [clearing, turned, twice, star(45, 45, 40, 9), star(45, 45, 60, 3)]
+    houses = [star(x, y, 2, 5) for x, y in rng.uniform(-40, 130, (400, 2))]
+    rows = np.repeat(np.arange(len(fuel)), len(houses))
+    distances = (12.0, 25.0)
+    want = {(f, h, t) for f, o in enumerate(fuel) for t, d in enumerate(distances) for h, house in enumerate(houses)
+            if planar.Zone(planar.shape(o), d).meets(planar.shape(house), 1e-6)}
+    monkeypatch.setattr(planar, "Zone", None)
+    i, j, tier = spatial._reached([wkb.encode(o) for o in fuel], [wkb.encode(h) for h in houses] * len(fuel), rows, distances, PLANAR_SRID)
+    assert {(f, h % len(houses), t) for f, h, t in zip(i.tolist(), j.tolist(), tier.tolist())} == want
