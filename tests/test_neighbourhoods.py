@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,23 @@ def test_areas_in_grid_cells():
     assert found[44, 2] == pytest.approx(20 * 70) and found[45, 2] == pytest.approx(0)
 
 
+def test_many_outlines_are_laid_over_the_grid_together(monkeypatch):
+    monkeypatch.setattr(density, "cell_areas", None)
+    corners = np.random.default_rng(3).uniform(-30, 30, (60, 2))
+    boxes = [(x, y, x + 17, y + 9) for x, y in corners]
+    geoms = [wkb.encode(box_outline(b, (b[0] + 1, b[1] + 1, b[0] + 12, b[1] + 4))) for b in boxes]
+    found = density.shares(pa.array([None, b"broken", *geoms]), 10.0)
+    want = {}
+    for i, (x, y, x2, y2) in enumerate(boxes, start=2):
+        for c in range(-4, 6):
+            for r in range(-4, 6):
+                full, hole = (max(0, min(b[2], 10 * c + 10) - max(b[0], 10 * c)) * max(0, min(b[3], 10 * r + 10) - max(b[1], 10 * r))
+                              for b in ((x, y, x2, y2), (x + 1, y + 1, x + 12, y + 4)))
+                if full - hole > 1e-6:
+                    want[i, c, r] = pytest.approx((full - hole) / (17 * 9 - 11 * 3))
+    assert dict(zip(zip(*(c.tolist() for c in found[:3])), found[3].tolist())) == want
+
+
 def test_grid_adds_up_to_all_housing(spark):
     a = Analysis(*frames(spark), Config(), srid=PLANAR_SRID)
     total = density.exposure_grid(a.residential_polygons(), a.pairs(), 30.0).agg(F.sum("housing_ha"), F.sum("exposed_ha")).first()
