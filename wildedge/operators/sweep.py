@@ -17,6 +17,7 @@ from wildedge.operators.geography import GEODETIC_SRID
 from wildedge.operators.polygons import KEYS, require_unique_outlines
 from wildedge.operators.spatial import exposure_pairs
 from wildedge.sources.config import Config
+from wildedge.storage import stored
 
 
 def _positions(conditions: Sequence[Column]) -> Column:
@@ -57,6 +58,7 @@ def exposure_classes(members: DataFrame, polygons: DataFrame, configs: Sequence[
     prevalent_exposure. Fails if a polygon that is fuel or housing under some set has
     several outline rows.
     """
+    members = stored(members, "memberships")
     require_unique_outlines(members.where(F.size("fuel") > 0), members.where(F.size("housing") > 0), polygons)
     distances = sorted({d for cfg in configs for d in cfg.distances})
     tiers = [(i, distances.index(d) + 1, tier) for i, cfg in enumerate(configs)
