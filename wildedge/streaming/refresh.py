@@ -29,6 +29,7 @@ from wildedge.operators.spatial import exposure_pairs
 from wildedge.plans import materialize as mat
 from wildedge.plans import store
 from wildedge.plans.analysis import Analysis
+from wildedge.storage import stored
 
 KEYS = ["edition", "id_polygon"]
 
@@ -108,9 +109,10 @@ def _incremental_parts(a: Analysis, target: str, old: dict, new_obs: DataFrame,
     kept = (old_pairs.join(t_f, ["edition", "fuel_polygon"], "left_anti")
             .join(t_p, ["edition", "pop_polygon"], "left_anti"))
     d = a.config.distances
-    fresh_f = exposure_pairs(dense.join(touched, KEYS, "left_semi"), rp, d, a.srid, a.cell)
-    fresh_p = exposure_pairs(dense.join(touched, KEYS, "left_anti"),
-                             rp.join(touched, KEYS, "left_semi"), d, a.srid, a.cell)
+    # stored, since the pair tables and the interface rows both read them
+    fresh_f = stored(exposure_pairs(dense.join(touched, KEYS, "left_semi"), rp, d, a.srid, a.cell), "pairs-of-touched-fuel")
+    fresh_p = stored(exposure_pairs(dense.join(touched, KEYS, "left_anti"), rp.join(touched, KEYS, "left_semi"),
+                                    d, a.srid, a.cell), "pairs-of-touched-housing")
     pairs = kept.unionByName(fresh_f).unionByName(fresh_p)
     # interface rows change only for housing polygons whose pair set may change
     changed = (touched.unionByName(
