@@ -2,6 +2,7 @@
 
 from tests.fixture_a import frames
 from wildedge.operators.geography import PLANAR_SRID
+from wildedge.plans import jobs
 from wildedge.plans.analysis import Analysis
 from wildedge.sources.config import Config
 from wildedge.sources.tables import read_observations, table_path
@@ -24,3 +25,12 @@ def test_edition_filter_and_columns_reach_the_scan(spark, data_root):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(edition), EqualTo(edition,s2005)]" in plan
     assert "loaded_at" not in plan
+
+
+def _reads(df, table) -> bool:
+    return any(f"/{table}.parquet" in f for f in df.inputFiles())
+
+
+def test_observations_are_summed_once_for_the_interface(spark, data_root):
+    found = jobs.interface(spark, f"{data_root}/sf0.001")
+    assert _reads(found, "polygon_geoms") and not _reads(found, "cover_values")
