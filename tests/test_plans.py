@@ -2,6 +2,7 @@
 
 from tests.fixture_a import frames
 from wildedge.operators.geography import PLANAR_SRID
+from wildedge.operators.interface import fuel_treatment_gain
 from wildedge.plans import jobs
 from wildedge.plans.analysis import Analysis
 from wildedge.sources.config import Config
@@ -34,3 +35,9 @@ def _reads(df, table) -> bool:
 def test_observations_are_summed_once_for_the_interface(spark, data_root):
     found = jobs.interface(spark, f"{data_root}/sf0.001")
     assert _reads(found, "polygon_geoms") and not _reads(found, "cover_values")
+
+
+def test_treatment_gain_reads_the_pairs_once(spark, scratch):
+    schema = "edition string, tier int, fuel_polygon bigint, pop_polygon bigint, accum_fuel_ha double, accum_pop_ha double"
+    spark.createDataFrame([("s2005", 1, 1, 2, 1.0, 1.0)], schema).write.parquet(f"{scratch}/pairs")
+    assert _plan(fuel_treatment_gain(spark.read.parquet(f"{scratch}/pairs"))).count("FileScan") == 1
