@@ -37,6 +37,11 @@ def test_observations_are_summed_once_for_the_interface(spark, data_root):
     assert _reads(found, "polygon_geoms") and not _reads(found, "cover_values")
 
 
+def test_observations_are_summed_once_for_all_parameter_sets(spark, data_root):
+    found = jobs.interface_change_by_config(spark, f"{data_root}/sf0.001")
+    assert _reads(found, "polygon_geoms") and not _reads(found, "cover_values")
+
+
 def test_treatment_gain_reads_the_pairs_once(spark, scratch):
     schema = "edition string, tier int, fuel_polygon bigint, pop_polygon bigint, accum_fuel_ha double, accum_pop_ha double"
     spark.createDataFrame([("s2005", 1, 1, 2, 1.0, 1.0)], schema).write.parquet(f"{scratch}/pairs")

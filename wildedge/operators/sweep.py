@@ -56,9 +56,8 @@ def exposure_classes(members: DataFrame, polygons: DataFrame, configs: Sequence[
 
     Returns edition, id_polygon, config (position in ``configs``) and
     prevalent_exposure. Fails if a polygon that is fuel or housing under some set has
-    several outline rows.
+    several outline rows. Reads ``members`` several times, so they should be stored.
     """
-    members = stored(members, "memberships")
     require_unique_outlines(members.where(F.size("fuel") > 0), members.where(F.size("housing") > 0), polygons)
     distances = sorted({d for cfg in configs for d in cfg.distances})
     tiers = [(i, distances.index(d) + 1, tier) for i, cfg in enumerate(configs)
@@ -90,7 +89,7 @@ def changed_by_deliveries(observations: DataFrame, polygons: DataFrame, cfg: Con
     late = polygons.where(~F.coalesce(early, F.lit(False))).select(*KEYS).distinct().withColumn("late", F.lit(True))
     members = members.join(late, KEYS, "left").select(*KEYS, *(
         F.when(F.col("late"), F.array_remove(kind, before)).otherwise(F.col(kind)).alias(kind) for kind in ("fuel", "dense", "housing")))
-    found = exposure_classes(members, polygons, both, srid).groupBy(*KEYS).agg(*(
+    found = exposure_classes(stored(members, "memberships"), polygons, both, srid).groupBy(*KEYS).agg(*(
         F.max(F.when(F.col("config") == i, F.col("prevalent_exposure"))).alias(name)
         for i, name in enumerate(("exposure_before", "exposure_after"))))
     return found.where(~F.col("exposure_before").eqNullSafe(F.col("exposure_after")))
